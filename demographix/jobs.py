@@ -14,12 +14,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from demographix.operators import catalog, cleaning, profiling, sketches, tokens
+from demographix.operators.rows import user_labels
 from demographix.plans import features as feat
-from demographix.plans import reports, usage_profile as up
+from demographix.plans import model, reports, usage_profile as up
 from demographix.schemas import APP_INFO, TABLES
 from demographix.sources import csv_io, ingest
 from demographix.sources.storage import materialize_table, saved_table_base, write_version
 from demographix.sources.tables import Tables
+from demographix.streaming import usage_streams as streams
+
+_log = logging.getLogger("demographix")
 
 PROFILED_TABLES = ("user_basic_info", "user_behavior_info", "user_app_actived", "app_info")
 PER_USER_TABLES = ("age_train", "age_test", "user_basic_info", "user_behavior_info", "user_app_actived")
@@ -359,4 +363,84 @@ def app_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return sketches.app_heavy_hitters(_t(spark, root).user_app_usage, 0.01)
 
 
-_log = logging.getLogger("demographix")
+
+
+# Models ---------------------------------------------------------------------
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Training users dealt to four folds keeping each age group's share."""
+    params = model.BoostingParams()
+    return model.stratified_folds(user_labels(_t(spark, root).age_train), params.folds, params.seed)
+
+
+def cv_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, kept round, weighted F1 and error of each fold model."""
+    _, cv = model.cross_validated(spark, root)
+    return model.fold_metrics(cv)
+
+
+def fold_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every fold model's age group for every test user."""
+    plan, cv = model.cross_validated(spark, root)
+    return model.fold_predictions(cv, plan)
+
+
+def test_class_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per test user and fold model, a probability for each age group."""
+    plan, cv = model.cross_validated(spark, root)
+    return model.test_class_scores(cv, plan)
+
+
+def fold_training_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out loss after each kept round of every fold."""
+    _, cv = model.cross_validated(spark, root)
+    return model.training_curve(cv)
+
+
+def train_age_model(spark: SparkSession, root: str) -> DataFrame:
+    """Group models trained on all labelled users: rounds, positives and
+    their most important features."""
+    plan, cv = model.cross_validated(spark, root)
+    return model.full_model_summary(plan, cv)
+
+
+def predict_age_groups(spark: SparkSession, root: str) -> DataFrame:
+    """From the seven tables to one voted age group per test user.
+
+    The fold metrics are saved as a table and logged, the labels are written
+    as a CSV folder with an ``id,label`` header, and the labels are returned
+    as read back from it.
+    """
+    plan, cv = model.cross_validated(spark, root)
+    base = saved_table_base(spark, "predictions", root)
+    metrics_path = write_version(model.fold_metrics(cv), f"{base}/fold_metrics")
+    _log.info("fold metrics saved to %s", metrics_path)
+    folder = csv_io.csv_sink(model.voted_labels(cv, plan), f"{base}/labels", header=True)
+    return (spark.read.options(**csv_io.EXACT_TEXT).option("header", "true")
+            .schema("id BIGINT, label INT").csv(folder))
+
+
+# Streams --------------------------------------------------------------------
+
+USAGE_FILE = "user_app_usage.parquet"
+
+
+def usage_category_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The usage log read as a stream and enriched with catalog categories."""
+    base = saved_table_base(spark, "usage_category_stream", root)
+    source = streams.usage_source(spark, root, USAGE_FILE)
+    return streams.usage_category_stream(source, _t(spark, root).app_info, f"{base}/output",
+                                         f"{base}/checkpoint")
+
+
+def daily_usage_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day usage totals maintained while the log streams in."""
+    base = saved_table_base(spark, "daily_usage_stream", root)
+    return streams.daily_usage_stream(streams.usage_source(spark, root, USAGE_FILE), base)
+
+
+def usage_profile_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The usage profile kept up to date while the log streams in."""
+    base = saved_table_base(spark, "usage_profile_stream", root)
+    source = streams.usage_source(spark, root, USAGE_FILE)
+    return streams.usage_profile_stream(source, _t(spark, root).app_info, base)

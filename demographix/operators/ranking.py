@@ -56,10 +56,15 @@ def group_row_number(
                .drop(_COUNT))
     # The offset table has one row per (range partition, group): bounded by
     # the partition count times the (few) groups, so it is broadcast.
-    joined = numbered.join(F.broadcast(offsets), [_PART, *groups], "inner")
+    # Group keys may be null, so they are matched null-safely.
+    renamed = offsets.select(F.col(_PART).alias("_o_part"), *[F.col(g).alias(f"_o_{g}") for g in groups],
+                             _OFFSET)
+    cond = [numbered[_PART] == renamed["_o_part"]] + [
+        numbered[g].eqNullSafe(renamed[f"_o_{g}"]) for g in groups]
+    joined = numbered.join(F.broadcast(renamed), cond, "inner")
     return (joined
             .withColumn(out_col, (F.col(_OFFSET) + F.col(_LOCAL) + (base - 1)).cast("int"))
-            .drop(_PART, _LOCAL, _OFFSET))
+            .drop(_PART, _LOCAL, _OFFSET, "_o_part", *[f"_o_{g}" for g in groups]))
 
 
 def top_k_per_group(
