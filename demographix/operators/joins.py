@@ -20,8 +20,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     The row count is measured (one small job on the small side), so the hint
     never ships a side whose size grew with the data.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    # Kept in memory while measured, so that the broadcast reuses the rows.
+    cached = df.persist()
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df
 
 

@@ -20,6 +20,9 @@ _LOCAL = "_rank_local"
 _OFFSET = "_rank_offset"
 _COUNT = "_rank_count"
 
+# Inputs up to this many rows are numbered by a single task.
+SINGLE_TASK_ROWS = 100_000
+
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -44,6 +47,11 @@ def group_row_number(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(group_cols)
     order = _as_cols(order_cols)
+    if num_partitions is None and df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
+        # A checked small input (a dictionary of a few thousand values) is
+        # numbered in one task, which costs one stage instead of five.
+        window = Window.partitionBy(*groups).orderBy(*order)
+        return df.withColumn(out_col, (F.row_number().over(window) + (base - 1)).cast("int"))
     ranged = (df.repartitionByRange(n, *_as_cols(groups), *order)
               .withColumn(_PART, F.spark_partition_id()))
     local_window = Window.partitionBy(_PART, *groups).orderBy(*order)
