@@ -112,7 +112,8 @@ def top_apps_per_age_group(age_train: DataFrame, usage: DataFrame, k: int = 10)
     counts = used.groupBy("age_group", "appId").agg(F.count(F.lit(1)).alias("users"))
     sizes = labels.groupBy("age_group").agg(F.count(F.lit(1)).alias("_size"))
     ranked = top_k_per_group(counts, ["age_group"], [F.col("users").desc(), F.col("appId").asc()], k)
-    return (ranked.join(F.broadcast(sizes), ranked["age_group"].eqNullSafe(sizes["age_group"]))
+    sizes = broadcast_if_small(sizes)
+    return (ranked.join(sizes, ranked["age_group"].eqNullSafe(sizes["age_group"]))
             .select(ranked["age_group"], "rank", "appId", "users",
                     (F.col("users") / F.col("_size")).alias("share")))
 
