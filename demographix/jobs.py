@@ -257,6 +257,18 @@ def weighted_f1_city_baseline(spark: SparkSession, root: str) -> DataFrame:
     return reports.weighted_f1_city_baseline(t.age_train, t.user_basic_info)
 
 
+def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Users, records and seconds per app category and calendar day."""
+    t = _t(spark, root)
+    return reports.category_daily_trend(t.user_app_usage, t.app_info)
+
+
+def memory_size_age_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Training users per age group and device memory sizes."""
+    t = _t(spark, root)
+    return reports.memory_size_age_distribution(t.age_train, t.user_basic_info)
+
+
 # Data quality and ingestion -------------------------------------------------
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:

@@ -281,3 +281,31 @@ def weighted_f1_city_baseline(age_train: DataFrame, basic: DataFrame) -> DataFra
     modes = users.groupBy("city").agg(F.mode("age_group", True).alias("prediction"))
     scored = users.join(broadcast_if_small(modes), "city", "inner")
     return classification_metrics(scored, "age_group", "prediction")
+
+
+def category_daily_trend(usage: DataFrame, app_info: DataFrame) -> DataFrame:
+    """Per app category and calendar day: users, records and seconds.
+
+    Both date spellings of a day fall on the same DATE; records without a
+    real date or without a catalog category are left out.
+    """
+    pairs = broadcast_if_small(catalog_pairs(app_info))
+    dated = usage.select("uid", "appId", "duration", calendar_date("use_date").alias("day")) \
+        .where(F.col("day").isNotNull())
+    return (dated.join(pairs, "appId", "inner")
+            .groupBy("category", "day").agg(
+                F.count_distinct("uid").alias("users"),
+                F.count(F.lit(1)).alias("records"),
+                F.sum("duration").alias("duration_sum")))
+
+
+def memory_size_age_distribution(age_train: DataFrame, basic: DataFrame) -> DataFrame:
+    """Training users per age group and device memory sizes (RAM, storage),
+    with their share of the age group; missing sizes form their own rows."""
+    rows = smallest_row_per_key(basic, "uid").select(
+        "uid", nan_to_null("ramCapacity").alias("ramCapacity"), nan_to_null("romCapacity").alias("romCapacity"))
+    joined = user_labels(age_train).join(rows, "uid", "left")
+    counts = joined.groupBy("age_group", "ramCapacity", "romCapacity").agg(F.count(F.lit(1)).alias("users"))
+    # One row per memory combination of an age group: a small window.
+    group_total = F.sum("users").over(Window.partitionBy("age_group"))
+    return counts.withColumn("share", F.col("users") / group_total)
