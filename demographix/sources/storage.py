@@ -13,6 +13,8 @@ import datetime as _dt
 import hashlib
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +37,22 @@ def input_key(*parts: str) -> str:
     return digest[:16]
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A digest of the library's own code, so that a saved table is only
+    reused by the code that wrote it."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(str(path.relative_to(root)).encode("utf-8"))
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def saved_table_base(spark: SparkSession, name: str, *inputs: str) -> str:
     """Base folder for the saved table ``name`` built from ``inputs``."""
-    return f"{work_root(spark)}/demographix/{name}/{input_key(*inputs)}"
+    return f"{work_root(spark)}/demographix/{name}/{input_key(*inputs, code_fingerprint())}"
 
 
 def _new_version() -> str:
