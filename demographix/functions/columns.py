@@ -32,6 +32,12 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(c != "", c)
 
 
+def has_text(c: str | Column) -> Column:
+    """Neither null nor empty, written so that Parquet scans can push it down."""
+    c = _col(c)
+    return c.isNotNull() & (c != "")
+
+
 def is_missing_text(c: str | Column) -> Column:
     c = _col(c)
     return c.isNull() | (c == "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demographix.functions.columns import BLANK_CATEGORY, is_missing_text, list_pieces
+from demographix.functions.columns import BLANK_CATEGORY, has_text, is_missing_text, list_pieces
 from demographix.operators.joins import broadcast_if_small
 from demographix.operators.ranking import group_row_number
 
@@ -17,7 +17,7 @@ def catalog_pairs(app_info: DataFrame) -> DataFrame:
     included, is a category of its own.
     """
     return (app_info.select("appId", "category")
-            .where(F.col("appId").isNotNull() & ~is_missing_text("category"))
+            .where(F.col("appId").isNotNull() & has_text("category"))
             .distinct())
 
 

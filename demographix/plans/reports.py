@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demographix.functions.columns import (FILLED_TEXT, MISSING_TEXT, blank_to_null, calendar_date,
-                                           fill_text, nan_to_null)
+                                           fill_text, has_text, nan_to_null)
 from demographix.operators.catalog import catalog_pairs, installed_pieces
 from demographix.operators.joins import broadcast_if_small
 from demographix.operators.metrics import classification_metrics
@@ -51,7 +51,7 @@ def app_category_usage_by_age(age_train: DataFrame, usage: DataFrame, app_info:
 
 def daily_usage_summary(usage: DataFrame) -> DataFrame:
     """Per use_date text: users, records, distinct apps, seconds and launches."""
-    return (usage.where(blank_to_null("use_date").isNotNull())
+    return (usage.where(has_text("use_date"))
             .groupBy("use_date").agg(
                 F.count_distinct("uid").alias("users"),
                 F.count(F.lit(1)).alias("records"),
@@ -62,7 +62,7 @@ def daily_usage_summary(usage: DataFrame) -> DataFrame:
 
 def user_day_usage_rollup(usage: DataFrame) -> DataFrame:
     """Per (uid, use_date text): records, distinct apps, seconds and launches."""
-    return (usage.where(blank_to_null("use_date").isNotNull())
+    return (usage.where(has_text("use_date"))
             .groupBy("uid", "use_date").agg(
                 F.count(F.lit(1)).alias("records"),
                 F.count_distinct("appId").alias("apps"),

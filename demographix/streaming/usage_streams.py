@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demographix.functions.columns import blank_to_null
+from demographix.functions.columns import has_text
 from demographix.operators.catalog import catalog_pairs
 from demographix.plans.usage_profile import PROFILE_COLUMNS, usage_profile
 from demographix.schemas import USER_APP_USAGE
@@ -92,7 +92,7 @@ DAILY_COLUMNS = ("users", "records", "apps", "duration_sum", "times_sum")
 def daily_usage_stream(stream: DataFrame, base: str) -> DataFrame:
     """Keep per-day users, records, apps, seconds and launches up to date."""
     spark = stream.sparkSession
-    dated = stream.where(blank_to_null("use_date").isNotNull())
+    dated = stream.where(has_text("use_date"))
     totals = dated.groupBy("use_date").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("duration").alias("duration_sum"),
