@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demographix.functions.columns import calendar_date, date_form
+from demographix.operators.rows import union_all
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,10 +19,7 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
              .select(F.lit(name).alias("table_name"), "row_count",
                      F.lit(len(df.columns)).alias("column_count"))
              for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def _present(df: DataFrame, c: str):
@@ -55,11 +53,7 @@ def non_null_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 def missing_value_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Non-missing counts and gaps for every column of the given raw tables."""
-    parts = [non_null_counts(df, name) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all([non_null_counts(df, name) for name, df in tables.items()])
 
 
 def first_rows_by_key(df: DataFrame, n: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +41,12 @@ def user_labels(age_train: DataFrame, keep_unlabelled: bool = True) -> DataFrame
 def distinct_keys(df: DataFrame, key: str = "uid") -> DataFrame:
     """The distinct non-null keys of a table."""
     return df.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping duplicates; a column missing
+    from one table is null in its rows."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

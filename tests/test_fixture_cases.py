@@ -146,3 +146,29 @@ def test_catalog_pairs_keep_trailing_spaces_and_drop_blanks(spark):
     app_info = spark.createDataFrame(
         [("a1", "tool"), ("a1", "tool "), ("a2", ""), ("a3", None), ("a1", "tool")], schemas.APP_INFO)
     assert rows(catalog_pairs(app_info), "appId", "category") == [("a1", "tool"), ("a1", "tool ")]
+
+
+def test_weighted_f1_agrees_with_mllib(spark, sf_odd):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from demographix.sources.tables import read_table
+    # Predictions derived from the uid, so no model is needed.
+    pairs = (read_table(spark, sf_odd, "age_train").where("age_group IS NOT NULL")
+             .select(F.col("age_group").cast("double").alias("label"),
+                     (F.pmod(F.col("uid"), F.lit(6)) + 1).cast("double").alias("prediction")))
+    ours = classification_metrics(pairs).first()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    assert ours["weighted_f1"] == pytest.approx(evaluator.setMetricName("f1").evaluate(pairs), abs=1e-9)
+    assert 1 - ours["multiclass_error"] == pytest.approx(evaluator.setMetricName("accuracy").evaluate(pairs), abs=1e-9)
+
+
+def test_csv_round_trips_keep_exact_text(spark, scratch_dir):
+    from demographix.operators.rows import union_all
+    from demographix.sources.csv_io import csv_scan_header, csv_scan_positional, csv_sink
+    # Made-up catalog rows with spaces, an empty category and Chinese text.
+    df = spark.createDataFrame([("a1", " "), ("a2", "影音 "), ("a3", None), ("a4", "tool")], schemas.APP_INFO)
+    folder = csv_sink(df, scratch_dir + "/plain")
+    assert rows(csv_scan_positional(spark, folder, schemas.APP_INFO), "appId") == rows(df, "appId")
+    headed = csv_sink(df.where("category IS NOT NULL"), scratch_dir + "/headed", header=True)
+    back = csv_scan_header(spark, headed)
+    assert back.columns == ["appId", "category"] and back.count() == 3
+    assert union_all([df, df.select("appId")]).where("category IS NULL").count() == 5
