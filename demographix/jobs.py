@@ -269,6 +269,17 @@ def memory_size_age_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.memory_size_age_distribution(t.age_train, t.user_basic_info)
 
 
+def app_category_age_lift(spark: SparkSession, root: str) -> DataFrame:
+    """How much more (or less) each age group uses each app category."""
+    t = _t(spark, root)
+    return reports.app_category_age_lift(t.age_train, t.user_app_usage, t.app_info)
+
+
+def user_weekday_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Records and seconds per user on weekdays and on weekends."""
+    return reports.user_weekday_usage(_t(spark, root).user_app_usage)
+
+
 # Data quality and ingestion -------------------------------------------------
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:

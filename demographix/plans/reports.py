@@ -309,3 +309,37 @@ def memory_size_age_distribution(age_train: DataFrame, basic: DataFrame) -> Data
     # One row per memory combination of an age group: a small window.
     group_total = F.sum("users").over(Window.partitionBy("age_group"))
     return counts.withColumn("share", F.col("users") / group_total)
+
+
+def app_category_age_lift(age_train: DataFrame, usage: DataFrame, app_info: DataFrame) -> DataFrame:
+    """Per app category and age group: users of the group who use the
+    category, their share of the group, and the lift of that share over the
+    category's share among all labelled users."""
+    labels = user_labels(age_train, keep_unlabelled=False)
+    pairs = broadcast_if_small(catalog_pairs(app_info))
+    used = (usage.where(F.col("appId").isNotNull()).select("uid", "appId").distinct()
+            .join(pairs, "appId", "inner").select("uid", "category").distinct()
+            .join(labels, "uid", "inner"))
+    counts = used.groupBy("category", "age_group").agg(F.count(F.lit(1)).alias("users"))
+    sizes = broadcast_if_small(labels.groupBy("age_group").agg(F.count(F.lit(1)).alias("_size")))
+    total = labels.select(F.count(F.lit(1))).scalar()
+    # At most one row per age group within a category: a small window.
+    category_users = F.sum("users").over(Window.partitionBy("category"))
+    share = F.col("users") / F.col("_size")
+    return (counts.join(sizes, "age_group", "inner")
+            .select("category", "age_group", "users", share.alias("share"),
+                    (share / (category_users / total)).alias("lift")))
+
+
+def user_weekday_usage(usage: DataFrame) -> DataFrame:
+    """Per user: records and seconds on weekdays and on weekends (Saturday and
+    Sunday), over records with a real calendar date."""
+    day = calendar_date("use_date")
+    weekend = F.dayofweek(day).isin(1, 7)
+    dated = usage.select("uid", "duration", day.alias("day"), weekend.alias("weekend")) \
+        .where(F.col("day").isNotNull())
+    return dated.groupBy("uid").agg(
+        F.count(F.when(~F.col("weekend"), 1)).alias("weekday_records"),
+        F.sum(F.when(~F.col("weekend"), F.col("duration"))).alias("weekday_seconds"),
+        F.count(F.when(F.col("weekend"), 1)).alias("weekend_records"),
+        F.sum(F.when(F.col("weekend"), F.col("duration"))).alias("weekend_seconds"))
