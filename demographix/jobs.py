@@ -328,33 +328,22 @@ def usage_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_usage_log(spark: SparkSession, root: str) -> DataFrame:
-    """The usage log without exact repeats, written as a table and read back.
-
-    The rows read and removed are logged and kept on the returned frame's
-    ``dedup_report`` attribute.
-    """
-    usage = _t(spark, root).user_app_usage
-    path = write_version(profiling.dedup_records(usage), saved_table_base(spark, "dedup_usage_log", root))
-    out = spark.read.parquet(path)
-    read = usage.count()
-    kept = out.count()
-    report = {"path": path, "read": read, "removed": read - kept}
-    _log.info("dedup_usage_log %s", report)
-    out.dedup_report = report
-    return out
+    """The usage log without exact repeats, written as a table and read back;
+    the rows read and removed are logged."""
+    result = ingest.dedup_usage_log(_t(spark, root).user_app_usage,
+                                    saved_table_base(spark, "dedup_usage_log", root))
+    _log.info("dedup_usage_log path=%s read=%d removed=%d", result.path, result.read, result.removed)
+    return result.table
 
 
 def ingest_usage_log(spark: SparkSession, root: str) -> DataFrame:
     """Valid usage records typed by the declared schema; the rest is
-    quarantined with a reason. Counts are logged and kept on the frame."""
+    quarantined with a reason, and the counts are logged."""
     result = ingest.ingest_usage_log(_t(spark, root).user_app_usage,
                                      saved_table_base(spark, "ingested_usage_log", root))
-    report = {"path": result.path, "read": result.read, "kept": result.kept,
-              "quarantined": result.quarantined}
-    _log.info("ingest_usage_log %s", report)
-    valid = result.valid
-    valid.ingest_report = report
-    return valid
+    _log.info("ingest_usage_log path=%s read=%d kept=%d quarantined=%d",
+              result.path, result.read, result.kept, result.quarantined)
+    return result.valid
 
 
 def ingest_basic_info(spark: SparkSession, root: str) -> DataFrame:

@@ -85,3 +85,21 @@ def ingest_usage_log(usage: DataFrame, base: str) -> UsageIngest:
     read = sum(counts.values())
     return UsageIngest(path, read, kept, read - kept, valid_usage(classified),
                        quarantined_usage(classified))
+
+
+@dataclass
+class Dedup:
+    path: str
+    read: int
+    removed: int
+    table: DataFrame
+
+
+def dedup_usage_log(usage: DataFrame, base: str) -> Dedup:
+    """Write the log without exact repeats as a new version under ``base``;
+    returns the written table with the rows read and removed."""
+    spark: SparkSession = usage.sparkSession
+    path = write_version(usage.dropDuplicates(), base)
+    table = spark.read.parquet(path)
+    read = usage.count()
+    return Dedup(path, read, read - table.count(), table)
