@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,10 @@ DEFAULT_CONF = {
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Working folders of local sessions started without spark.checkpoint.dir.
+_LOCAL_ROOTS: dict[str, str] = {}
+_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None,
@@ -57,11 +62,15 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    sc = spark.sparkContext
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="demographix-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    return root
+    with _LOCK:
+        key = sc.applicationId
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="demographix-")
+            if sc.getCheckpointDir() is None:
+                sc.setCheckpointDir(_LOCAL_ROOTS[key] + "/rdd-checkpoints")
+        return _LOCAL_ROOTS[key]

@@ -161,3 +161,18 @@ def test_dedup_is_idempotent(spark, sf_odd):
     once = dedup_records(read_table(spark, sf_odd, "user_app_usage"))
     twice = dedup_records(once)
     assert once.count() == twice.count()
+
+
+def test_work_root_without_a_checkpoint_setting(spark, monkeypatch):
+    from demographix import session as session_module
+    real_get = spark.conf.get
+
+    def without_checkpoint(key, *default):
+        if key == session_module.CHECKPOINT_KEY:
+            return None
+        return real_get(key, *default)
+
+    monkeypatch.setattr(spark.conf, "get", without_checkpoint)
+    first = session_module.work_root(spark)
+    assert first == session_module.work_root(spark)
+    assert "demographix-" in first
