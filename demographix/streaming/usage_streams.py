@@ -7,14 +7,12 @@
   aggregation, and distinct users and apps per day by stateful
   de-duplication of (day, user) and (day, app) pairs. There is no watermark,
   so rows for an old day that arrive late still count.
-* ``usage_profile_stream``: raw records land exactly once in a Parquet table
-  bucketed by user; each micro-batch then recomputes the full profile of the
-  users it touched from everything landed so far, with the batch profile job.
-  A late record can change a user's maximum, mode or peak record, which
-  incremental counters could not follow; recomputing the touched users keeps
-  the stream equal to the batch job by construction.
-
-Both keyed outputs are upsert logs: every micro-batch appends its changed
+* ``usage_profile_stream``: four stateful queries keep per-user state that
+  merges exactly (statistics, distinct pairs, per-category counts, the
+  longest record), so a batch costs in proportion to its own rows and a late
+  record still changes a maximum, mode or longest record.
+
+Keyed outputs are upsert logs: every micro-batch appends its changed
 rows with the batch id, and the current table is the newest row per key. A
 replayed batch after a restart appends identical rows, so nothing counts
 twice, and nothing is ever deleted.
@@ -26,17 +24,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from demographix.functions.columns import has_text
-from demographix.operators.catalog import catalog_pairs
-from demographix.plans.usage_profile import PROFILE_COLUMNS, usage_profile
+from demographix.functions.columns import has_text, nan_to_null, nulls_last_key
+from demographix.operators.catalog import catalog_pairs, coded_catalog
+from demographix.operators.joins import broadcast_if_small
 from demographix.schemas import USER_APP_USAGE
 
-BUCKETS = 64
-
-LANDED_SCHEMA = T.StructType(USER_APP_USAGE.fields + [T.StructField("bucket", T.IntegerType())])
-
 
 def usage_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                  files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
@@ -120,38 +113,70 @@ def daily_usage_table(spark: SparkSession, base: str) -> DataFrame:
 
 # Usage profile --------------------------------------------------------------
 
-def _bucket(col: str = "uid"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+PROFILE_STATE = ("stats", "distincts", "code_counts", "peaks")
 
 
 def usage_profile_stream(stream: DataFrame, app_info: DataFrame, base: str) -> DataFrame:
-    """Keep the usage profile of every user up to date as records arrive."""
+    """Keep the usage profile of every user up to date as records arrive.
+
+    Four stateful queries share the stream, each holding per-user state that
+    merges exactly: record statistics (counts, means, maxima and deviations),
+    distinct (user, app), (user, day) and (user, category) pairs, counts per
+    (user, category), and the longest record as the minimum of an ordering
+    struct. A batch costs in proportion to its own rows, however long a
+    user's history is, and a late record still moves a maximum, a mode or the
+    longest record. The profile is assembled from the four tables on read.
+    """
     spark = stream.sparkSession
-    landed_path = f"{base}/landed"
-    landing = (stream.where(F.col("uid").isNotNull()).withColumn("bucket", _bucket())
-               .writeStream.format("parquet").outputMode("append")
-               .partitionBy("bucket").option("path", landed_path))
-    _run(landing, f"{base}/checkpoints/landed")
-
-    updates = f"{base}/profiles"
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("uid", "bucket").distinct()
-        # Buckets touched by this batch: at most BUCKETS small integers.
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        landed = (spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
-                  .where(F.col("bucket").isin(buckets)))
-        rows = landed.join(touched.select("uid"), "uid", "left_semi").drop("bucket")
-        upsert_log_writer(updates)(usage_profile(rows, app_info), batch_id)
-
-    changed = (spark.readStream.schema(LANDED_SCHEMA)
-               .option("maxFilesPerTrigger", 64).parquet(landed_path))
-    _run(changed.writeStream.foreachBatch(refresh), f"{base}/checkpoints/profiles")
+    codes = broadcast_if_small(coded_catalog(app_info, 0))
+    usage = stream.where(F.col("uid").isNotNull()).select(
+        "uid", "appId", nan_to_null("duration").alias("duration"), "times", "use_date")
+    stats = usage.groupBy("uid").agg(
+        F.count("appId").alias("usage_cnt"),
+        F.avg("duration").alias("duration_mean"),
+        F.max("duration").alias("duration_max"),
+        F.stddev_samp("duration").alias("duration_std"),
+        F.avg("times").alias("times_mean"),
+        F.max("times").alias("times_max"),
+        F.stddev_samp("times").alias("times_std"))
+    joined = usage.join(codes, "appId", "left")
+    pairs = (usage.where(F.col("appId").isNotNull())
+             .select("uid", F.lit("a").alias("kind"), F.col("appId").alias("value"))
+             .unionByName(usage.where(has_text("use_date"))
+                          .select("uid", F.lit("d").alias("kind"), F.col("use_date").alias("value")))
+             .unionByName(joined.where(F.col("code").isNotNull())
+                          .select("uid", F.lit("c").alias("kind"), F.col("code").cast("string").alias("value"))))
+    distincts = (pairs.dropDuplicates(["uid", "kind", "value"]).groupBy("uid").agg(
+        F.count(F.when(F.col("kind") == "a", 1)).alias("usage_appid_cnt"),
+        F.count(F.when(F.col("kind") == "d", 1)).alias("usage_date_cnt"),
+        F.count(F.when(F.col("kind") == "c", 1)).alias("category_cnt")))
+    code_counts = (joined.where(F.col("code").isNotNull())
+                   .groupBy("uid", "code").agg(F.count(F.lit(1)).alias("n")))
+    peak = F.when(F.col("duration").isNotNull(),
+                  nulls_last_key(-F.col("duration"), "use_date", "appId", "times", "code"))
+    peaks = joined.groupBy("uid").agg(F.min(peak).alias("_peak")).select(
+        "uid", F.col("_peak.v3").alias("peak_times"), F.col("_peak.v4").alias("most_duration_category"))
+    for name, frame in zip(PROFILE_STATE, (stats, distincts, code_counts, peaks)):
+        _run(frame.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{base}/{name}")),
+             f"{base}/checkpoints/{name}")
     return usage_profile_table(spark, base)
 
 
 def usage_profile_table(spark: SparkSession, base: str) -> DataFrame:
     """The current profile table of ``usage_profile_stream``."""
-    return latest_rows(spark, f"{base}/profiles", ["uid"], PROFILE_COLUMNS)
+    stats = latest_rows(spark, f"{base}/stats", ["uid"],
+                        ["usage_cnt", "duration_mean", "duration_max", "duration_std",
+                         "times_mean", "times_max", "times_std"])
+    distincts = latest_rows(spark, f"{base}/distincts", ["uid"],
+                            ["usage_appid_cnt", "usage_date_cnt", "category_cnt"])
+    counts = latest_rows(spark, f"{base}/code_counts", ["uid", "code"], ["n"])
+    modes = counts.groupBy("uid").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("code").alias("code"))).alias("_m")
+    ).select("uid", F.col("_m.code").cast("int").alias("most_time_category"))
+    peaks = latest_rows(spark, f"{base}/peaks", ["uid"], ["peak_times", "most_duration_category"])
+    profile = (stats.join(distincts, "uid", "left").join(modes, "uid", "left").join(peaks, "uid", "left")
+               .fillna(0, ["usage_appid_cnt", "usage_date_cnt", "category_cnt"]))
+    return profile.select(
+        "uid", "usage_cnt", "usage_appid_cnt", "usage_date_cnt", "duration_mean", "duration_max",
+        "duration_std", "times_mean", "times_max", "times_std", "category_cnt", "most_time_category",
+        F.col("peak_times").cast("bigint"), F.col("most_duration_category").cast("int"))
