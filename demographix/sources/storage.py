@@ -96,15 +96,6 @@ def write_version(
     return path
 
 
-def read_version(spark: SparkSession, path: str, fmt: str = "parquet",
-                 schema: T.StructType | None = None,
-                 options: dict[str, str] | None = None) -> DataFrame:
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
 def materialize_table(
     spark: SparkSession,
     base: str,
@@ -123,12 +114,3 @@ def materialize_table(
             return spark.read.parquet(found[0])
     path = write_version(build(), base)
     return spark.read.parquet(path)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the session's shared checkpoint folder."""
-    work_root(df.sparkSession)
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_root(df.sparkSession) + "/rdd-checkpoints")
-    return df.checkpoint(eager=True)
