@@ -18,9 +18,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
     The row count is measured (one small job on the small side), so the hint
-    never ships a side whose size grew with the data.
+    never ships a side whose size grew with the data. A side that passes stays
+    cached for the session (it is at most ``max_rows`` rows), so the broadcast
+    reuses the measured rows instead of computing them again.
     """
-    # Kept in memory while measured, so that the broadcast reuses the rows.
     cached = df.persist()
     if cached.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(cached)
