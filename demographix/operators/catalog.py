@@ -31,6 +31,7 @@ def coded_catalog(app_info: DataFrame, base: int = 0) -> DataFrame:
     """(appId, code) for every catalog pair, with codes from ``base``."""
     pairs = catalog_pairs(app_info)
     codes = category_dictionary(pairs, base)
+    # One code per distinct category of the catalog: a few rows.
     return pairs.join(F.broadcast(codes), "category").select("appId", "code")
 
 

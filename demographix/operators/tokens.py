@@ -40,6 +40,7 @@ def installed_category_multi_hot(actived: DataFrame, app_info: DataFrame) -> Dat
     apps, over the pruned catalog; an empty array when the user has no app."""
     pruned = prune_app_catalog(actived, app_info)
     codes = pruned_category_codes(pruned)
+    # One code per category of the catalog (plus the blank one): a few rows.
     app_codes = broadcast_if_small(pruned.join(F.broadcast(codes), "category").select(
         F.col("appId").alias("piece"), "code"))
     joined = _all_pieces(actived).join(app_codes, "piece", "left")

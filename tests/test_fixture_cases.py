@@ -172,3 +172,27 @@ def test_csv_round_trips_keep_exact_text(spark, scratch_dir):
     back = csv_scan_header(spark, headed)
     assert back.columns == ["appId", "category"] and back.count() == 3
     assert union_all([df, df.select("appId")]).where("category IS NULL").count() == 5
+
+
+def test_gbk_round_trip(spark, scratch_dir):
+    from demographix.sources.csv_io import csv_scan_encoded, csv_sink
+    # Made-up catalog rows in Chinese, with a trailing space and a null.
+    df = spark.createDataFrame([("a1", "影音娱乐"), ("a2", "实用工具 "), ("a3", None)], schemas.APP_INFO)
+    folder = csv_sink(df, scratch_dir + "/gbk", encoding="GBK")
+    assert rows(csv_scan_encoded(spark, folder, schemas.APP_INFO, "GBK"), "appId") == rows(df, "appId")
+
+
+def test_top_k_with_one_dominant_group(spark):
+    import random
+    from demographix.operators.ranking import top_k_per_group
+    rng = random.Random(3)
+    # One group holds most rows; ties on the score are broken by id.
+    data = [("big" if i % 4 else f"g{i % 7}", rng.randint(0, 30), i) for i in range(4000)]
+    df = spark.createDataFrame(data, "g string, score int, id int").repartition(9)
+    got = {(r["g"], r["rank"]): r["id"] for r in
+           top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("id").asc()], 5).collect()}
+    want = {}
+    for g in {d[0] for d in data}:
+        ordered = sorted((d for d in data if d[0] == g), key=lambda d: (-d[1], d[2]))[:5]
+        want.update({(g, i + 1): d[2] for i, d in enumerate(ordered)})
+    assert got == want
