@@ -42,11 +42,20 @@ def usage_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _run(query_writer, checkpoint: str):
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(query_writer, checkpoint: str, trigger: dict | None = None):
+    """Start a query. With the default trigger it processes everything
+    available and stops; with another trigger (``{"processingTime": "1
+    minute"}``) it keeps running after its first pass, and the tables read
+    from its output grow as batches arrive."""
+    trigger = trigger or {"availableNow": True}
+    query = query_writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def upsert_log_writer(path: str):
@@ -67,13 +76,15 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Se
 
 # Category enrichment ---------------------------------------------------------
 
-def usage_category_stream(stream: DataFrame, app_info: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def usage_category_stream(stream: DataFrame, app_info: DataFrame, output: str, checkpoint: str,
+                          trigger: dict | None = None) -> DataFrame:
     """Append every arriving record once per catalog category of its app (or
     once with a null category) to ``output``; returns the output so far."""
     pairs = broadcast_if_small(catalog_pairs(app_info))
     enriched = stream.join(pairs, "appId", "left").select(
         "uid", "appId", "duration", "times", "use_date", "category")
-    _run(enriched.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
+    _run(enriched.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint,
+         trigger)
     return stream.sparkSession.read.parquet(output)
 
 
@@ -82,7 +93,7 @@ def usage_category_stream(stream: DataFrame, app_info: DataFrame, output: str, c
 DAILY_COLUMNS = ("users", "records", "apps", "duration_sum", "times_sum")
 
 
-def daily_usage_stream(stream: DataFrame, base: str) -> DataFrame:
+def daily_usage_stream(stream: DataFrame, base: str, trigger: dict | None = None) -> DataFrame:
     """Keep per-day users, records, apps, seconds and launches up to date."""
     spark = stream.sparkSession
     dated = stream.where(has_text("use_date"))
@@ -98,9 +109,9 @@ def daily_usage_stream(stream: DataFrame, base: str) -> DataFrame:
                      F.count(F.when(F.col("kind") == "u", 1)).alias("users"),
                      F.count(F.when(F.col("kind") == "a", 1)).alias("apps")))
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{base}/totals")),
-         f"{base}/checkpoints/totals")
+         f"{base}/checkpoints/totals", trigger)
     _run(distincts.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{base}/distincts")),
-         f"{base}/checkpoints/distincts")
+         f"{base}/checkpoints/distincts", trigger)
     return daily_usage_table(spark, base)
 
 
@@ -116,7 +127,8 @@ def daily_usage_table(spark: SparkSession, base: str) -> DataFrame:
 PROFILE_STATE = ("stats", "distincts", "code_counts", "peaks")
 
 
-def usage_profile_stream(stream: DataFrame, app_info: DataFrame, base: str) -> DataFrame:
+def usage_profile_stream(stream: DataFrame, app_info: DataFrame, base: str,
+                         trigger: dict | None = None) -> DataFrame:
     """Keep the usage profile of every user up to date as records arrive.
 
     Four stateful queries share the stream, each holding per-user state that
@@ -158,7 +170,7 @@ def usage_profile_stream(stream: DataFrame, app_info: DataFrame, base: str) -> D
         "uid", F.col("_peak.v3").alias("peak_times"), F.col("_peak.v4").alias("most_duration_category"))
     for name, frame in zip(PROFILE_STATE, (stats, distincts, code_counts, peaks)):
         _run(frame.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{base}/{name}")),
-             f"{base}/checkpoints/{name}")
+             f"{base}/checkpoints/{name}", trigger)
     return usage_profile_table(spark, base)
 
 

@@ -60,3 +60,22 @@ def test_stream_restart_equals_batch(spark, sf_odd, scratch_dir, kind):
         _same(final, usage_with_category(usage, app_info))
     # A rerun with nothing new changes nothing.
     _same(run(), final)
+
+
+def test_running_stream_follows_new_files(spark, sf_small, scratch_dir):
+    usage = read_table(spark, sf_small, "user_app_usage")
+    src, base = f"{scratch_dir}/source", f"{scratch_dir}/out"
+    _write_chunks(usage, src, [0, 1])
+    source = streams.usage_source(spark, src, "*.parquet", files_per_batch=2, recursive=True)
+    table = streams.daily_usage_stream(source, base, trigger={"processingTime": "1 second"})
+    running = [q for q in spark.streams.active]
+    assert len(running) == 2
+    try:
+        _write_chunks(usage, src, [2, 3])
+        for q in running:
+            q.processAllAvailable()
+        _same(streams.daily_usage_table(spark, base), daily_usage_summary(usage))
+        assert table.count() >= 1
+    finally:
+        for q in running:
+            q.stop()
