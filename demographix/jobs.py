@@ -19,7 +19,7 @@ from demographix.plans import features as feat
 from demographix.plans import model, reports, usage_profile as up
 from demographix.schemas import APP_INFO, TABLES
 from demographix.sources import csv_io, ingest
-from demographix.sources.storage import materialize_table, saved_table_base, write_version
+from demographix.sources.storage import materialize_table, new_version_folder, saved_table_base, write_version
 from demographix.sources.tables import Tables
 from demographix.streaming import usage_streams as streams
 
@@ -410,10 +410,12 @@ def fold_training_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_age_model(spark: SparkSession, root: str) -> DataFrame:
-    """Group models trained on all labelled users: rounds, positives and
-    their most important features."""
+    """Group models trained on all labelled users, saved in a new version
+    folder: rounds, positives, most important features and model paths."""
     plan, cv = model.cross_validated(spark, root)
-    return model.full_model_summary(plan, cv)
+    folder = new_version_folder(saved_table_base(spark, "age_models", root))
+    summary = model.full_model_summary(plan, cv, save_folder=folder)
+    return spark.read.parquet(write_version(summary, f"{folder}/summary"))
 
 
 def predict_age_groups(spark: SparkSession, root: str) -> DataFrame:

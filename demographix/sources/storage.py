@@ -60,6 +60,11 @@ def _new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_version_folder(base: str) -> str:
+    """A folder under ``base`` that no earlier run has used."""
+    return f"{base}/v={_new_version()}"
+
+
 def latest_version(spark: SparkSession, base: str) -> tuple[str, str] | None:
     """(path, format) of the newest committed version, or None."""
     try:

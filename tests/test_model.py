@@ -63,3 +63,6 @@ def test_curve_and_full_model(spark, root):
     assert set(curve.fold) == {0, 1, 2, 3}
     summary = jobs.train_age_model(spark, root).toPandas()
     assert (summary.rounds >= 1).all() and len(summary) >= 2
+    from pyspark.ml.classification import GBTClassificationModel
+    first = summary.iloc[0]
+    assert GBTClassificationModel.load(first.model_path).getNumTrees == first.rounds
