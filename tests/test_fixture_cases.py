@@ -196,3 +196,13 @@ def test_top_k_with_one_dominant_group(spark):
         ordered = sorted((d for d in data if d[0] == g), key=lambda d: (-d[1], d[2]))[:5]
         want.update({(g, i + 1): d[2] for i, d in enumerate(ordered)})
     assert got == want
+
+
+def test_command_line_writes_a_new_folder(spark, sf_small, scratch_dir):
+    from demographix.__main__ import main
+    out = scratch_dir + "/reach"
+    assert main(["app_reach", sf_small, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf_small}/user_app_usage.parquet") \
+        .where("appId IS NOT NULL").select("appId").distinct().count()
+    with pytest.raises(Exception):
+        main(["app_reach", sf_small, "--output", out])
