@@ -10,10 +10,13 @@ import pandas as pd
 from demographix.schemas import TABLES
 
 
-def duck_query(root: str, sql: str) -> pd.DataFrame:
+def duck_query(root: str, sql: str, pattern: str = "{root}/{name}.parquet") -> pd.DataFrame:
+    """Runs ``sql`` with every input table as a view; ``pattern`` locates a
+    table's Parquet files (a glob works for folders written by Spark)."""
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        path = pattern.format(root=root, name=name)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
 

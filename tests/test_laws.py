@@ -176,3 +176,22 @@ def test_work_root_without_a_checkpoint_setting(spark, monkeypatch):
     first = session_module.work_root(spark)
     assert first == session_module.work_root(spark)
     assert "demographix-" in first
+
+
+def test_profile_with_one_dominant_user(spark, sf_small, scratch_dir):
+    from demographix import sql_statements
+    from demographix.plans.usage_profile import usage_profile
+    from demographix.schemas import TABLES
+    from oracle import assert_same_rows
+    usage = read_table(spark, sf_small, "user_app_usage")
+    # Made-up skew for the test: a third of all records move to one user.
+    hot = F.pmod(F.xxhash64(*usage.columns), F.lit(3)) == 0
+    skewed = usage.withColumn("uid", F.when(hot, F.lit(1)).otherwise(F.col("uid")))
+    for name in TABLES:
+        table = skewed if name == "user_app_usage" else read_table(spark, sf_small, name)
+        table.repartition(4).write.parquet(f"{scratch_dir}/{name}")
+    got = usage_profile(spark.read.parquet(f"{scratch_dir}/user_app_usage"),
+                        spark.read.parquet(f"{scratch_dir}/app_info"))
+    want = duck_query(scratch_dir, sql_statements.load("usage_profile"), "{root}/{name}/*.parquet")
+    assert_same_rows(got, want)
+    assert got.where("uid = 1").first()["usage_cnt"] > usage.count() / 4
