@@ -62,8 +62,9 @@ def profile_texts(users: DataFrame, basic_clean: DataFrame) -> DataFrame:
 class FeaturePlan:
     """Builds and shares the intermediate tables of the feature tables.
 
-    With ``save_base`` set, the cleaned device table, the usage profile and the
-    fitted dictionaries are saved there once and reused by later runs.
+    With ``save_base`` set, the cleaned device table, the usage profile, the
+    per-user behaviour and installed-app counts and the fitted dictionaries are
+    saved there once and reused by later runs.
     """
 
     def __init__(self, tables: Tables, save_base: str | None = None):
@@ -88,10 +89,11 @@ class FeaturePlan:
                            lambda: usage_profile(self.t.user_app_usage, self.t.app_info))
 
     def behavior(self) -> DataFrame:
-        return smallest_row_per_key(self.t.user_behavior_info, "uid")
+        return self._saved("behavior", lambda: smallest_row_per_key(self.t.user_behavior_info, "uid"))
 
     def app_counts(self) -> DataFrame:
-        return installed_app_counts(smallest_row_per_key(self.t.user_app_actived, "uid"))
+        return self._saved("app_counts", lambda: installed_app_counts(
+            smallest_row_per_key(self.t.user_app_actived, "uid")))
 
     def train_users(self) -> DataFrame:
         return user_labels(self.t.age_train)
