@@ -31,7 +31,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return h
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -46,7 +46,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _POWERS: dict[str, np.ndarray] = {}
 
 
-def _position_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def position_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if "up" not in _POWERS or len(_POWERS["up"]) < n:
         size = max(n, BLOCK_BYTES + 1)
         _POWERS["up"], _POWERS["down"] = _powers(_ODD, size), _powers(_INVERSE, size)
@@ -55,15 +55,15 @@ def _position_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def running_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hash`` takes the hash of any byte span."""
-    up, _ = _position_powers(len(data) + 1)
+    up, _ = position_powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    np.cumsum(BYTE_VALUES[data] * up[:-1], out=sums[1:])
     return sums
 
 
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the spans [start, end): equal bytes give equal hashes anywhere."""
-    _, down = _position_powers(len(sums))
+    _, down = position_powers(len(sums))
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
