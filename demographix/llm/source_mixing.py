@@ -3,9 +3,8 @@
 The documents' tokens are summed per cell (source, language, topic). Iterative
 proportional fitting rakes the cell weights until the weighted tokens meet the
 target share of every source, every language and every topic at once. Dividing
-fitted by present tokens gives each cell's sampling rate, scaled so that no
-document is wanted more than once; a hash of the document decides whether it
-stays, so reruns and retries keep the same ones.
+fitted by present tokens gives each cell's sampling rate, at most 1; a hash of
+the document decides whether it stays, so reruns and retries keep the same ones.
 
 Topics are clusters of hashed word counts, fitted on a bounded sample; every
 document is assigned to its nearest one.
@@ -35,8 +34,9 @@ TOPIC_SAMPLE = 2000
 #: A target share is proportional to the present share to this power: below 1,
 #: small sources, languages and topics gain at the cost of large ones.
 FLATTEN = 0.7
-#: Expected share of tokens to keep at most; sampling rates never exceed 1.
-KEEP_TOKENS = 1.0
+#: Share of all tokens to keep. The smaller it is, the farther from the present
+#: shares the targets may lie, as no document can be kept more than once.
+KEEP_TOKENS = 0.7
 
 
 def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -87,22 +87,27 @@ def with_topics(docs: DataFrame, centres: np.ndarray, tokens: str, topic: str) -
     return docs.mapInArrow(assign, T.StructType([*docs.schema.fields, *added]))
 
 
-def rake(present: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
+def rake(present: np.ndarray, targets: list[np.ndarray], keep: float = 1.0, rounds: int = 200,
+         tolerance: float = 1e-9) -> np.ndarray:
     """Scale a table so that its sums along every axis meet the targets.
 
-    Targets are shares of the whole. A target without any tokens is left out and
-    the others of its axis share its part.
+    Targets are shares of the result, whose sum is ``keep`` times that of the
+    table. A target without any tokens is left out and the others of its axis
+    share its part. With ``keep`` below 1 no cell grows beyond what is present;
+    where the targets would need that, the sums come as near as they can.
     """
-    fitted = present / max(present.sum(), 1e-300)
+    fitted, total = present * keep, present.sum() * keep
     for _ in range(rounds):
-        change = 0.0
+        before = fitted
         for axis, target in enumerate(targets):
             sums = fitted.sum(axis=tuple(i for i in range(fitted.ndim) if i != axis))
             wanted = np.where(sums > 0, target, 0)
-            factor = np.divide(wanted / max(wanted.sum(), 1e-300), sums, out=np.ones_like(sums), where=sums > 0)
+            wanted = wanted * (total / max(wanted.sum(), 1e-300))
+            factor = np.divide(wanted, sums, out=np.ones_like(sums), where=sums > 0)
             fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
-            change = max(change, float(np.abs(factor - 1).max(initial=0)))
-        if change < tolerance:
+            if keep < 1:
+                fitted = np.minimum(fitted, present)
+        if np.abs(fitted - before).max(initial=0) <= tolerance * max(total, 1e-300):
             break
     return fitted
 
@@ -135,9 +140,8 @@ def sampling_rates(docs: DataFrame, tokens: str, columns: Mapping[str, str],
         given = (targets or {}).get(d)
         # Values without a given target keep their present share.
         wanted.append(np.array([given.get(v, s) for v, s in zip(values[d], shares)]) if given else shares ** flatten)
-    fitted = rake(present, wanted) * max(present.sum(), 1)
-    rate = np.divide(fitted, present, out=np.zeros_like(fitted), where=present > 0)
-    rate *= min(1 / max(rate.max(initial=0), 1e-300), keep)
+    fitted = rake(present, wanted, keep)
+    rate = np.minimum(np.divide(fitted, present, out=np.zeros_like(fitted), where=present > 0), 1.0)
     rows = [(*[r[d] for d in columns], float(rate[tuple(values[d].index(r[d]) for d in columns)])) for r in cells]
     schema = ", ".join(f"{d} string" for d in columns) + ", rate double"
     return named, spark.createDataFrame(rows, schema)

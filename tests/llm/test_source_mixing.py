@@ -11,7 +11,9 @@ def test_raked_sums_meet_every_target():
     targets = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.25, 0.25]), np.full(5, 0.2)]
     fitted = rake(present, targets)
     for axis, target in enumerate(targets):
-        assert np.allclose(fitted.sum(axis=tuple({0, 1, 2} - {axis})), target)
+        assert np.allclose(fitted.sum(axis=tuple({0, 1, 2} - {axis})) / present.sum(), target)
+    bounded = rake(present, targets, keep=0.4)
+    assert (bounded <= present).all() and np.isclose(bounded.sum(), 0.4 * present.sum(), rtol=0.02)
 
 
 def test_sample_meets_the_targets(spark):
@@ -20,12 +22,12 @@ def test_sample_meets_the_targets(spark):
         F.when(F.expr("id % 3 > 0"), "hot").otherwise("small").alias("source"),
         F.when(F.expr("id % 5 > 0"), "en").otherwise("de").alias("lang"), F.lit("x").alias("topic"))
     targets = {"source": {"hot": 0.5, "small": 0.5}, "lang": {"en": 0.6, "de": 0.4}}
-    kept = sample_to_targets(docs, targets=targets)
+    kept = sample_to_targets(docs, targets=targets, keep=0.25)
     assert kept.columns == docs.columns
     rows = kept.collect()
     assert abs(np.mean([r.source == "hot" for r in rows]) - 0.5) < 0.05
     assert abs(np.mean([r.lang == "de" for r in rows]) - 0.4) < 0.05
-    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in sample_to_targets(docs, targets=targets).collect())
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in sample_to_targets(docs, targets=targets, keep=0.25).collect())
 
 
 def test_odd_rows(spark):
