@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,14 +106,14 @@ def encode_run(rows: np.ndarray, ids: np.ndarray, positions: np.ndarray) -> byte
     out = io.BytesIO()
     np.savez(out, shared=shared[new], tails=tails, first=np.append(np.flatnonzero(new), len(rows)), ids=ids,
              positions=positions)
-    return out.getvalue()
+    return zstandard.compress(out.getvalue())
 
 
 class _Run:
     """Reads a front-coded run row by row."""
 
     def __init__(self, data: bytes):
-        with np.load(io.BytesIO(data)) as run:
+        with np.load(io.BytesIO(zstandard.decompress(data))) as run:
             self.shared, self.tails = run["shared"].tolist(), run["tails"].tobytes()
             self.first, self.ids, self.positions = run["first"].tolist(), run["ids"], run["positions"]
         self.row, self.at, self.text = -1, 0, b""
@@ -286,6 +287,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             known = batch.column(0).to_numpy(zero_copy_only=False)
             for row, data, offsets in text_blocks(batch.column(1)):
                 for i in range(len(offsets) - 1):
+                    if not batch.column(2)[row + i].is_valid:
+                        continue
                     at = batch.column(2)[row + i].values.to_numpy()
                     rows.append(contexts(data, offsets[i], offsets[i + 1], at + offsets[i]))
                     ids.append(np.full(len(at), known[row + i]))
@@ -297,8 +300,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield from runs()
 
-    # A left join, so that this plan and the final one share the moved texts.
-    return (docs.join(several, "doc_id", "left").where("positions IS NOT NULL").select("doc_id", "text", "positions")
+    # A left join without a filter on its result: this plan and that of
+    # ``remove_repeats`` then share one exchange of the texts.
+    return (docs.join(several, "doc_id", "left").select("doc_id", "text", "positions")
             .mapInArrow(sort, "part int, run binary").repartitionById(len(bounds) + 1, F.col("part"))
             .mapInArrow(_merge_partition, "doc_id long, start long, end long"))
 
