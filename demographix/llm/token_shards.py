@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from demographix.llm.staging import staging_folder
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 500, 4096
 DICTIONARY_BYTES = 1 << 16
 BLOCK_BYTES = 1 << 20
-#: Encoded words a task remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+#: Encoded words a Python worker remembers, over all its tasks, before it starts
+#: over; a million take about 200 MB.
+REMEMBERED_WORDS = 1_500_000
 END_ID = 0
 
 _BLOCK = ("partition int, first_in_partition long, dictionary_sha256 string, doc_ids array<long>,"
@@ -75,6 +77,11 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, words)) + self.end
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str) -> Encoder:
+    return Encoder(tokenizer_json)
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -109,7 +116,7 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
     shared = spark.sparkContext.broadcast((tokenizer, data))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value[0])
+        encoder = _worker_encoder(shared.value[0])
         compressor = zstandard.ZstdCompressor(dict_data=_dictionary(shared.value[1]))
         for batch in batches:
             counts, frames = [], []
