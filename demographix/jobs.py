@@ -19,7 +19,7 @@ from demographix.plans import features as feat
 from demographix.plans import model, reports, usage_profile as up
 from demographix.schemas import APP_INFO, TABLES
 from demographix.sources import csv_io, ingest
-from demographix.sources.storage import materialize_table, new_version_folder, saved_table_base, write_version
+from demographix.sources.storage import materialize_table, new_version_folder, saved_table_base, stream_base, write_version
 from demographix.sources.tables import Tables
 from demographix.streaming import usage_streams as streams
 
@@ -436,25 +436,26 @@ def predict_age_groups(spark: SparkSession, root: str) -> DataFrame:
 
 # Streams --------------------------------------------------------------------
 
-USAGE_FILE = "user_app_usage.parquet"
+# A pattern that finds the table both as one file and as a folder of part files.
+USAGE_TABLE = "user_app_usage.parque[t]"
 
 
 def usage_category_stream(spark: SparkSession, root: str) -> DataFrame:
     """The usage log read as a stream and enriched with catalog categories."""
-    base = saved_table_base(spark, "usage_category_stream", root)
-    source = streams.usage_source(spark, root, USAGE_FILE)
+    base = stream_base(spark, "usage_category_stream", root)
+    source = streams.usage_source(spark, f"{root}/{USAGE_TABLE}")
     return streams.usage_category_stream(source, _t(spark, root).app_info, f"{base}/output",
                                          f"{base}/checkpoint")
 
 
 def daily_usage_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-day usage totals maintained while the log streams in."""
-    base = saved_table_base(spark, "daily_usage_stream", root)
-    return streams.daily_usage_stream(streams.usage_source(spark, root, USAGE_FILE), base)
+    base = stream_base(spark, "daily_usage_stream", root)
+    return streams.daily_usage_stream(streams.usage_source(spark, f"{root}/{USAGE_TABLE}"), base)
 
 
 def usage_profile_stream(spark: SparkSession, root: str) -> DataFrame:
     """The usage profile kept up to date while the log streams in."""
-    base = saved_table_base(spark, "usage_profile_stream", root)
-    source = streams.usage_source(spark, root, USAGE_FILE)
+    base = stream_base(spark, "usage_profile_stream", root)
+    source = streams.usage_source(spark, f"{root}/{USAGE_TABLE}")
     return streams.usage_profile_stream(source, _t(spark, root).app_info, base)

@@ -24,7 +24,7 @@ def catalog_pairs(app_info: DataFrame) -> DataFrame:
 def category_dictionary(pairs: DataFrame, base: int = 0) -> DataFrame:
     """(category, code): categories numbered in code-point order from ``base``."""
     cats = pairs.select("category").distinct()
-    return group_row_number(cats, [], ["category"], out_col="code", base=base)
+    return group_row_number(cats, [], ["category"], out_col="code", base=base).withColumn("code", F.col("code").cast("int"))
 
 
 def coded_catalog(app_info: DataFrame, base: int = 0) -> DataFrame:

@@ -26,7 +26,7 @@ def dictionary_fit(df: DataFrame, columns: Sequence[str], base: int = 1, key: st
     """(column_name, value, code): each column's distinct texts coded from ``base``."""
     values = long_values(df, columns, key).select("column_name", "value").distinct()
     return group_row_number(values, ["column_name"], ["value"], out_col="code", base=base).select(
-        "column_name", "value", "code")
+        "column_name", "value", F.col("code").cast("int").alias("code"))
 
 
 def dictionary_encode(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],

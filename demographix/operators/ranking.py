@@ -3,9 +3,11 @@
 ``Window.partitionBy(g).orderBy(x)`` sends every row of a group to a single
 task, which breaks down when one group (an age group, a column of a
 dictionary) holds a large share of the rows. ``group_row_number`` instead
-range-partitions the rows by (group, order), numbers them inside each range
-partition, and adds the running count of the earlier range partitions of the
-same group, taken from a small (partition, group) count table.
+range-partitions the rows by (group, order) into a table written once, numbers
+them inside each range partition, and adds the running count of the earlier
+range partitions of the same group, taken from a small (partition, group) count
+table. Rows and counts come from the same written copy, as a second shuffle
+could draw other range bounds.
 """
 
 from __future__ import annotations
@@ -15,14 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demographix.session import work_root
+from demographix.sources.storage import new_version_folder
+
 _PART = "_rank_part"
 _LOCAL = "_rank_local"
 _OFFSET = "_rank_offset"
 _COUNT = "_rank_count"
 
-# Inputs up to this many rows are numbered by a single task.
-SINGLE_TASK_ROWS = 100_000
-
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -44,16 +46,14 @@ def group_row_number(
     row per range partition and group.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(group_cols)
+    ranges = [*_as_cols(groups), *_as_cols(order_cols)]
+    parts = df.repartitionByRange(num_partitions, *ranges) if num_partitions else df.repartitionByRange(*ranges)
     order = _as_cols(order_cols)
-    if num_partitions is None and df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        # A checked small input (a dictionary of a few thousand values) is
-        # numbered in one task, which costs one stage instead of five.
-        window = Window.partitionBy(*groups).orderBy(*order)
-        return df.withColumn(out_col, (F.row_number().over(window) + (base - 1)).cast("int"))
-    ranged = (df.repartitionByRange(n, *_as_cols(groups), *order)
-              .withColumn(_PART, F.spark_partition_id()))
+    path = new_version_folder(f"{work_root(spark)}/demographix/ranked")
+    parts = parts.withColumn(_PART, F.spark_partition_id())
+    parts.write.parquet(path)
+    ranged = spark.read.schema(parts.schema).parquet(path)
     local_window = Window.partitionBy(_PART, *groups).orderBy(*order)
     numbered = ranged.withColumn(_LOCAL, F.row_number().over(local_window))
     counts = numbered.groupBy(_PART, *groups).agg(F.max(_LOCAL).alias(_COUNT))
@@ -71,7 +71,7 @@ def group_row_number(
         numbered[g].eqNullSafe(renamed[f"_o_{g}"]) for g in groups]
     joined = numbered.join(F.broadcast(renamed), cond, "inner")
     return (joined
-            .withColumn(out_col, (F.col(_OFFSET) + F.col(_LOCAL) + (base - 1)).cast("int"))
+            .withColumn(out_col, (F.col(_OFFSET) + F.col(_LOCAL) + (base - 1)).cast("long"))
             .drop(_PART, _LOCAL, _OFFSET, "_o_part", *[f"_o_{g}" for g in groups]))
 
 

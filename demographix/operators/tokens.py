@@ -32,7 +32,7 @@ def installed_app_sets(actived: DataFrame) -> DataFrame:
 def pruned_category_codes(pruned: DataFrame) -> DataFrame:
     """(category, code) over a pruned catalog, numbered from 1 (' ' sorts first)."""
     cats = pruned.select("category").distinct()
-    return group_row_number(cats, [], ["category"], out_col="code", base=1)
+    return group_row_number(cats, [], ["category"], out_col="code", base=1).withColumn("code", F.col("code").cast("int"))
 
 
 def installed_category_multi_hot(actived: DataFrame, app_info: DataFrame) -> DataFrame:

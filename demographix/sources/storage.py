@@ -44,15 +44,34 @@ def code_fingerprint() -> str:
     root = Path(__file__).resolve().parent.parent
     digest = hashlib.sha1()
     for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql"):
+        if path.suffix == ".py":
             digest.update(str(path.relative_to(root)).encode("utf-8"))
             digest.update(path.read_bytes())
     return digest.hexdigest()[:12]
 
 
-def saved_table_base(spark: SparkSession, name: str, *inputs: str) -> str:
-    """Base folder for the saved table ``name`` built from ``inputs``."""
-    return f"{work_root(spark)}/demographix/{name}/{input_key(*inputs, code_fingerprint())}"
+def files_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, lengths and times of all Parquet files in ``folder``.
+
+    Only the file listing is read, and only two numbers reach the driver.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(folder))
+    return str(tuple(files.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()))
+
+
+def saved_table_base(spark: SparkSession, name: str, root: str, *settings: str) -> str:
+    """Base folder for the table ``name`` built from the input tables under
+    ``root``: another one once an input file, the settings or the code change."""
+    key = input_key(root, files_digest(spark, root), *settings, code_fingerprint())
+    return f"{work_root(spark)}/demographix/{name}/{key}"
+
+
+def stream_base(spark: SparkSession, name: str, root: str) -> str:
+    """Base folder for the progress and output of a stream over ``root``. It
+    stays the same while files arrive and code changes, so streams resume."""
+    return f"{work_root(spark)}/demographix/{name}/{input_key(root)}"
 
 
 def _new_version() -> str:
