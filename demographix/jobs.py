@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demographix.operators import catalog, cleaning, profiling, sketches, tokens
 from demographix.operators.rows import user_labels
 from demographix.plans import features as feat
-from demographix.plans import model, reports, usage_profile as up
+from demographix.plans import launches, model, reports, usage_profile as up
 from demographix.schemas import APP_INFO, TABLES
 from demographix.sources import csv_io, ingest
 from demographix.sources.storage import materialize_table, new_version_folder, saved_table_base, stream_base, write_version
@@ -280,6 +280,16 @@ def user_weekday_usage(spark: SparkSession, root: str) -> DataFrame:
     return reports.user_weekday_usage(_t(spark, root).user_app_usage)
 
 
+def user_hourly_usage(spark: SparkSession, root: str) -> DataFrame:
+    """App launches and seconds of use per user and hour of day."""
+    return launches.user_hourly_usage(_t(spark, root).user_app_launch)
+
+
+def phone_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's app launches joined into sessions of continuous phone use."""
+    return launches.phone_sessions(_t(spark, root).user_app_launch)
+
+
 # Data quality and ingestion -------------------------------------------------
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:

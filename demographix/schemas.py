@@ -63,6 +63,13 @@ APP_INFO = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+USER_APP_LAUNCH = T.StructType([
+    T.StructField("uid", T.LongType()),
+    T.StructField("appId", T.StringType()),
+    T.StructField("start_time", T.TimestampNTZType()),
+    T.StructField("duration", T.DoubleType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "age_train": AGE_TRAIN,
     "age_test": AGE_TEST,
@@ -71,9 +78,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_app_actived": USER_APP_ACTIVED,
     "user_app_usage": USER_APP_USAGE,
     "app_info": APP_INFO,
+    "user_app_launch": USER_APP_LAUNCH,
 }
 
-TABLES = tuple(SCHEMAS)
+# The tables that features and models are built from.
+TABLES = tuple(name for name in SCHEMAS if name != "user_app_launch")
 
 # Profile columns that are coded with dictionaries, in feature order.
 CODED_COLUMNS = ("city", "prodName", "color", "carrier", "ct")

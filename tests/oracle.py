@@ -7,14 +7,14 @@ import math
 import duckdb
 import pandas as pd
 
-from demographix.schemas import TABLES
+from demographix.schemas import SCHEMAS
 
 
 def duck_query(root: str, sql: str, pattern: str = "{root}/{name}.parquet") -> pd.DataFrame:
     """Runs ``sql`` with every input table as a view; ``pattern`` locates a
     table's Parquet files (a glob works for folders written by Spark)."""
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = pattern.format(root=root, name=name)
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):
-        return v.isoformat()[:10]
+        return v.isoformat().removesuffix("T00:00:00")
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
