@@ -6,6 +6,8 @@ features, so if the feature domain is cut into more than k parts, the sets agree
 on at least one part. With groups of ``GROUP`` parts of which ``GROUP - 1`` may
 differ, each group contributes the subsets of its parts that remain as
 signatures. Sets are compared within bands of similar size, as k depends on it.
+There are more parts than k + 1, so similar sets share several signatures; those
+that meet under fewer, say for a common passage, need no comparison.
 
 1. Every document sends one signature per part and band; equal signatures meet.
 2. Each document is verified against the smallest document it met.
@@ -72,6 +74,30 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(tops), np.array(groups), np.array(allowed)
 
 
+def _cuts(features: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part of the hash range starts among the sorted features."""
+    return np.searchsorted(features, (np.arange(parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64))
+
+
+def fewest_shared(features: np.ndarray, percent: int = THRESHOLD_PERCENT) -> int:
+    """How many signatures a set shares at least with any similar one.
+
+    Of all parts at most k differ, so the others agree; those without features
+    may have sent nothing. One signature is always shared.
+    """
+    if not len(features):
+        return 1
+    tops, groups, allowed = _bands(percent)
+    band, fewest = int(np.searchsorted(tops, len(features))), []
+    for b in (band, band + 1):
+        parts, k = int(groups[b]) * GROUP, int(allowed[b])
+        ends = np.append(_cuts(features, parts), len(features)) if k else None
+        empty = int((np.diff(ends) == 0).sum()) if k else 0
+        agreeing = parts - k
+        fewest.append(max(1, agreeing - empty) if k else 1)
+    return min(fewest)
+
+
 def signatures(features: np.ndarray, percent: int = THRESHOLD_PERCENT) -> np.ndarray:
     """Signatures of a set: similar sets share at least one."""
     if not len(features):
@@ -86,7 +112,7 @@ def signatures(features: np.ndarray, percent: int = THRESHOLD_PERCENT) -> np.nda
             continue
         parts = int(groups[b]) * GROUP
         # Features are sorted, so equal slices of the hash range are runs.
-        cuts = np.searchsorted(features, (np.arange(parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64))
+        cuts = _cuts(features, parts)
         sums = np.zeros(len(features) + 1, dtype=np.uint64)
         np.cumsum(mix(features), out=sums[1:])
         ends = np.append(cuts[1:], len(features))
@@ -104,14 +130,15 @@ def signatures(features: np.ndarray, percent: int = THRESHOLD_PERCENT) -> np.nda
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, counters = [], []
+        sizes, needed, counters = [], [], []
         for features in shingle_sets(batch.column(1)):
             sizes.append(len(features))
+            needed.append(fewest_shared(features))
             counts = np.bincount((features >> np.uint64(57)).astype(np.int64), minlength=_COUNTERS)
             counters.append(counts.astype(np.uint32 if len(features) > 65535 else np.uint16).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(counters, pa.binary())],
-            ["doc_id", "n_shingles", "counters"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(needed, pa.int64()), pa.array(counters, pa.binary())],
+            ["doc_id", "n_shingles", "needed", "counters"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +198,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return texts.mapInArrow(_similar(percent), "a long, b long")
 
 
+def _sharing_enough(met: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Rows of documents that met others under as many signatures as they need."""
+    counted = met.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    enough = counted.join(profiles.select("doc_id", "needed"), "doc_id").where("n >= needed").select("doc_id")
+    return met.join(enough, "doc_id", "left_semi")
+
+
 def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -181,12 +215,12 @@ def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> Data
     unique and not null.
     """
     docs = docs.select("doc_id", "text")
-    profiles = staged(docs.mapInArrow(_profile, "doc_id long, n_shingles long, counters binary"), "shingles")
+    profiles = staged(docs.mapInArrow(_profile, "doc_id long, n_shingles long, needed long, counters binary"), "shingles")
     group = Window.partitionBy("signature")
-    met = staged(
+    met = staged(_sharing_enough(
         docs.mapInArrow(_sign, "signature long, doc_id long")
         .select("signature", "doc_id", F.min("doc_id").over(group).alias("hub"), F.max("doc_id").over(group).alias("top"))
-        .where("hub < top").select("signature", "doc_id", "hub"), "signatures")
+        .where("hub < top").select("signature", "doc_id", "hub"), profiles), "signatures")
     first = met.where("doc_id > hub").groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a"))
     links = staged(_verified(first, docs, percent), "links")
     named = connected_components(links)
@@ -194,12 +228,14 @@ def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> Data
     placed = (met.select("signature", "doc_id").join(named, met.doc_id == named.node, "left")
               .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     open_groups = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = staged(placed.join(open_groups.where("low < high").select("signature"), "signature"), "open")
+    open_rows = staged(_sharing_enough(
+        placed.join(open_groups.where("low < high").select("signature"), "signature"), profiles), "open")
     other = open_rows.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("other"))
     pairs = (open_rows.withColumnRenamed("doc_id", "a").join(other, "signature")
-             .where("a < b AND component <> other").select("a", "b").distinct())
-    counters = profiles.select("doc_id", "counters")
-    near = (pairs.join(counters.toDF("a", "a_counters"), "a").join(counters.toDF("b", "b_counters"), "b")
+             .where("a < b AND component <> other").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
+    counters = profiles.select("doc_id", "needed", "counters")
+    near = (pairs.join(counters.toDF("a", "a_needed", "a_counters"), "a").where("n >= a_needed")
+            .join(counters.toDF("b", "b_needed", "b_counters"), "b").where("n >= b_needed")
             .select("a", "b", "a_counters", "b_counters").mapInArrow(_near_enough(percent), "a long, b long"))
     more = staged(_verified(staged(near, "pairs").join(first, ["a", "b"], "left_anti"), docs, percent), "links")
     named = connected_components(links.union(more))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from demographix.llm.similarity_join import keep_one_of_each, shingle_sets, signatures, similar_documents
+from demographix.llm.similarity_join import fewest_shared, keep_one_of_each, shingle_sets, signatures, similar_documents
 
 
 def made_up_documents():
@@ -70,7 +70,8 @@ def test_similar_sets_always_share_a_signature(size):
         removed = rng.integers(0, union // 5 + 1)
         split = rng.integers(0, removed + 1)
         a, b = np.sort(pool[:union - split]), np.sort(np.concatenate((pool[:union - removed], pool[union - split:union])))
-        assert np.isin(signatures(a), signatures(b)).any()
+        shared = np.isin(signatures(a), signatures(b)).sum()
+        assert shared >= max(fewest_shared(a), fewest_shared(b)) >= 1
 
 
 def test_a_short_text_is_one_shingle():
