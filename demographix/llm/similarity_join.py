@@ -10,9 +10,14 @@ There are more parts than k + 1, so similar sets share several signatures; those
 that meet under fewer, say for a common passage, need no comparison.
 
 1. Every document sends one signature per part and band; equal signatures meet.
-2. Each document is verified against the smallest document it met.
+2. Each document is verified against one it met: among the smallest of all
+   groups it is in, that with which it shares the most signatures.
 3. Documents that still share a signature but not a component are verified
-   pair by pair, after a bound from feature counts has removed the far ones.
+   pair by pair. As similar ones share several signatures, each document first
+   leaves its most common ones, all but one of those it must share; two similar
+   documents still meet under the rarest they share. So a passage that many
+   documents hold brings few of them together. A bound from feature counts then
+   removes the far pairs.
 
 All pairs at or above the threshold are either verified or already in the same
 component, so components are exact; copies never expand into all their pairs.
@@ -205,6 +210,25 @@ def _sharing_enough(met: DataFrame, profiles: DataFrame) -> DataFrame:
     return met.join(enough, "doc_id", "left_semi")
 
 
+def _closest_hubs(met: DataFrame) -> DataFrame:
+    """``(a, b)``: for each document b the hub a with which it shares most signatures."""
+    shared = met.where("doc_id > hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n"))
+    return (shared.groupBy(F.col("doc_id").alias("b"))
+            .agg(F.min(F.struct(-F.col("n"), "hub")).getField("hub").alias("a")))
+
+
+def _rarest(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``rows`` without the ``needed - 1`` most common signatures of each document.
+
+    Two documents that share ``needed`` signatures of both have as many in one
+    common order, so the rarest they share stays in both.
+    """
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("members"), F.desc("signature"))
+    return (rows.join(profiles.select("doc_id", "needed"), "doc_id")
+            .withColumn("place", F.row_number().over(common_first)).where("place >= needed")
+            .select("signature", "doc_id", "component"))
+
+
 def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -221,21 +245,21 @@ def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> Data
         docs.mapInArrow(_sign, "signature long, doc_id long")
         .select("signature", "doc_id", F.min("doc_id").over(group).alias("hub"), F.max("doc_id").over(group).alias("top"))
         .where("hub < top").select("signature", "doc_id", "hub"), profiles), "signatures")
-    first = met.where("doc_id > hub").groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a"))
+    first = staged(_closest_hubs(met), "hubs")
     links = staged(_verified(first, docs, percent), "links")
     named = connected_components(links)
 
     placed = (met.select("signature", "doc_id").join(named, met.doc_id == named.node, "left")
               .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    open_groups = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = staged(_sharing_enough(
-        placed.join(open_groups.where("low < high").select("signature"), "signature"), profiles), "open")
+    open_groups = placed.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
+    open_rows = staged(_rarest(
+        placed.join(open_groups.where("low < high").select("signature", "members"), "signature"), profiles), "open")
     other = open_rows.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("other"))
     pairs = (open_rows.withColumnRenamed("doc_id", "a").join(other, "signature")
-             .where("a < b AND component <> other").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
-    counters = profiles.select("doc_id", "needed", "counters")
-    near = (pairs.join(counters.toDF("a", "a_needed", "a_counters"), "a").where("n >= a_needed")
-            .join(counters.toDF("b", "b_needed", "b_counters"), "b").where("n >= b_needed")
+             .where("a < b AND component <> other").select("a", "b").distinct())
+    counters = profiles.select("doc_id", "counters")
+    near = (pairs.join(counters.toDF("a", "a_counters"), "a").join(counters.toDF("b", "b_counters"), "b")
             .select("a", "b", "a_counters", "b_counters").mapInArrow(_near_enough(percent), "a long, b long"))
     more = staged(_verified(staged(near, "pairs").join(first, ["a", "b"], "left_anti"), docs, percent), "links")
     named = connected_components(links.union(more))
