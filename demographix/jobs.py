@@ -13,8 +13,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demographix.operators import catalog, cleaning, profiling, sketches, tokens
+from demographix.operators import associations, catalog, cleaning, profiling, sketches, tokens
 from demographix.operators.rows import user_labels
+from demographix.plans import feature_checks
 from demographix.plans import features as feat
 from demographix.plans import launches, model, reports, usage_profile as up
 from demographix.schemas import APP_INFO, TABLES
@@ -76,6 +77,19 @@ def assemble_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     return feat.assemble_feature_vectors(feat.feature_plan(spark, root).train_table())
 
 
+def feature_relevance_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well each single feature separates the age groups."""
+    plan = feat.feature_plan(spark, root)
+    labels = user_labels(plan.t.age_train, keep_unlabelled=False)
+    return feature_checks.feature_relevance_scores(plan.train_table(), labels)
+
+
+def train_test_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How differently each feature is distributed among test users."""
+    plan = feat.feature_plan(spark, root)
+    return feature_checks.train_test_feature_drift(plan.train_table(), plan.test_table())
+
+
 def fill_missing_city_ct(spark: SparkSession, root: str) -> DataFrame:
     """City and connection type of every device row, 'other' when missing."""
     return cleaning.fill_missing_city_ct(_t(spark, root).user_basic_info)
@@ -125,6 +139,11 @@ def installed_app_sets(spark: SparkSession, root: str) -> DataFrame:
     return tokens.installed_app_sets(_t(spark, root).user_app_actived)
 
 
+def app_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of apps installed together by at least one percent of users."""
+    return associations.app_association_rules(_t(spark, root).user_app_actived)
+
+
 def installed_app_universe(spark: SparkSession, root: str) -> DataFrame:
     """Every installed app with its number of installing users."""
     return catalog.installed_universe(_t(spark, root).user_app_actived)
@@ -401,6 +420,12 @@ def cv_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     return model.fold_metrics(cv)
 
 
+def age_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Which age groups the fold models mistake for which, on held-out users."""
+    _, cv = model.cross_validated(spark, root)
+    return model.confusion_matrix(cv)
+
+
 def fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Every fold model's age group for every test user."""
     plan, cv = model.cross_validated(spark, root)

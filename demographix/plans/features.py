@@ -22,6 +22,7 @@ from demographix.operators.joins import left_join_features
 from demographix.operators.rows import smallest_row_per_key, user_labels
 from demographix.plans.usage_profile import PROFILE_COLUMNS, usage_profile
 from demographix.schemas import BEHAVIOR_COLUMNS, CODED_COLUMNS
+from demographix.sources.csv_io import csv_scan_header
 from demographix.sources.storage import materialize_table, saved_table_base
 from demographix.sources.tables import Tables
 
@@ -59,6 +60,16 @@ def profile_texts(users: DataFrame, basic_clean: DataFrame) -> DataFrame:
     return joined.select("uid", *[stringify_category(c).alias(c) for c in CODED_COLUMNS])
 
 
+def read_usage_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """A usage profile saved as CSV with a header line in every file.
+
+    Names and types come from the files, so the columns may be in any order; an
+    empty field is null. Whole numbers take the profile's own types.
+    """
+    found = csv_scan_header(spark, folder)
+    return found.select(*[F.col(c).cast(_TYPES[c]).alias(c) for c in ("uid", *PROFILE_COLUMNS)])
+
+
 class FeaturePlan:
     """Builds and shares the intermediate tables of the feature tables.
 

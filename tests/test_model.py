@@ -58,6 +58,17 @@ def test_fold_metrics_beat_the_most_common_group(spark, root):
     assert metrics.weighted_f1.mean() > majority_f1 + 0.05
 
 
+def test_confusion_matrix_counts_every_labelled_user_once(spark, root):
+    pairs = jobs.age_confusion_matrix(spark, root).toPandas()
+    labels = user_labels(read_table(spark, root, "age_train"), False).groupBy("age_group").count().toPandas()
+    sizes = dict(zip(labels["age_group"], labels["count"]))
+    assert len(pairs) == len(sizes) ** 2
+    assert pairs.groupby("age_group").users.sum().to_dict() == sizes
+    assert (pairs.group_users == pairs.age_group.map(sizes)).all()
+    right = pairs[pairs.age_group == pairs.predicted].users.sum()
+    assert right / sum(sizes.values()) > max(sizes.values()) / sum(sizes.values())
+
+
 def test_curve_and_full_model(spark, root):
     curve = jobs.fold_training_curve(spark, root).toPandas()
     assert set(curve.fold) == {0, 1, 2, 3}
