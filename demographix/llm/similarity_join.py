@@ -9,6 +9,8 @@ signatures. Sets are compared within bands of similar size, as k depends on it.
 There are more parts than k + 1, so similar sets share several signatures; those
 that meet under fewer, say for a common passage, need no comparison.
 
+Documents with equal sets are one from the start: the smallest stands for all.
+
 1. Every document sends one signature per part and band; equal signatures meet.
 2. Each document is verified against one it met: among the smallest of all
    groups it is in, that with which it shares the most signatures.
@@ -16,8 +18,9 @@ that meet under fewer, say for a common passage, need no comparison.
    pair by pair. As similar ones share several signatures, each document first
    leaves its most common ones, all but one of those it must share; two similar
    documents still meet under the rarest they share. So a passage that many
-   documents hold brings few of them together. A bound from feature counts then
-   removes the far pairs.
+   documents hold brings few of them together. Where two meet, a bitmap of each
+   set bounds their difference from below, so most far pairs never leave the
+   join; a bound from feature counts removes more before any text is compared.
 
 All pairs at or above the threshold are either verified or already in the same
 component, so components are exact; copies never expand into all their pairs.
@@ -27,12 +30,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from hashlib import blake2b
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demographix.llm.components import connected_components
@@ -44,6 +49,8 @@ THRESHOLD_PERCENT = 80
 #: Parts per group, and how many of them each enumerated subset holds.
 GROUP, SUBSET = 2, 1
 _COUNTERS = 128
+#: Words of 64 bits in the bitmap of a set.
+_BITMAP = [f"bits{i}" for i in range(4)]
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -135,15 +142,20 @@ def signatures(features: np.ndarray, percent: int = THRESHOLD_PERCENT) -> np.nda
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, needed, counters = [], [], []
+        sizes, needed, counters, bitmaps, digests = [], [], [], [], []
         for features in shingle_sets(batch.column(1)):
             sizes.append(len(features))
             needed.append(fewest_shared(features))
-            counts = np.bincount((features >> np.uint64(57)).astype(np.int64), minlength=_COUNTERS)
+            counts = np.bincount((features >> np.uint64(56)).astype(np.int64), minlength=2 * _COUNTERS)
+            bitmaps.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
+            counts = counts.reshape(_COUNTERS, 2).sum(axis=1)
             counters.append(counts.astype(np.uint32 if len(features) > 65535 else np.uint16).tobytes())
+            digests.append(blake2b(features.tobytes(), digest_size=16).digest() if len(features) else None)
+        bits = np.array(bitmaps, np.int64).reshape(-1, len(_BITMAP))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(needed, pa.int64()), pa.array(counters, pa.binary())],
-            ["doc_id", "n_shingles", "needed", "counters"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(needed, pa.int64()), pa.array(counters, pa.binary()),
+             pa.array(digests, pa.binary()), *(pa.array(np.ascontiguousarray(column)) for column in bits.T)],
+            ["doc_id", "n_shingles", "needed", "counters", "set_digest", *_BITMAP])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,10 +215,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return texts.mapInArrow(_similar(percent), "a long, b long")
 
 
-def _sharing_enough(met: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Rows of documents that met others under as many signatures as they need."""
+def _sharing_enough(met: DataFrame, profiles: DataFrame, originals: DataFrame) -> DataFrame:
+    """Rows of originals that met others under as many signatures as they need."""
     counted = met.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
-    enough = counted.join(profiles.select("doc_id", "needed"), "doc_id").where("n >= needed").select("doc_id")
+    enough = (counted.join(profiles.select("doc_id", "needed"), "doc_id").where("n >= needed")
+              .join(originals, "doc_id", "left_semi").select("doc_id"))
     return met.join(enough, "doc_id", "left_semi")
 
 
@@ -224,9 +237,20 @@ def _rarest(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     common order, so the rarest they share stays in both.
     """
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("members"), F.desc("signature"))
-    return (rows.join(profiles.select("doc_id", "needed"), "doc_id")
-            .withColumn("place", F.row_number().over(common_first)).where("place >= needed")
-            .select("signature", "doc_id", "component"))
+    kept = (rows.join(profiles.select("doc_id", "needed"), "doc_id")
+            .withColumn("place", F.row_number().over(common_first)).where("place >= needed"))
+    return (kept.select("signature", "doc_id", "component")
+            .join(profiles.select("doc_id", "n_shingles", *_BITMAP), "doc_id"))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the bitmaps of rows ``a`` and ``b`` allow the threshold.
+
+    A bit tells if a set has an odd number of features in one slice of the hash
+    range, so each feature that only one set has turns at most one bit.
+    """
+    different = reduce(add, (F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in _BITMAP))
+    return (100 + percent) * different <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
 
 def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -239,12 +263,15 @@ def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> Data
     unique and not null.
     """
     docs = docs.select("doc_id", "text")
-    profiles = staged(docs.mapInArrow(_profile, "doc_id long, n_shingles long, needed long, counters binary"), "shingles")
+    profiles = staged(docs.mapInArrow(
+        _profile, "doc_id long, n_shingles long, needed long, counters binary, set_digest binary, "
+        + ", ".join(f"{word} long" for word in _BITMAP)), "shingles")
+    originals = staged(profiles.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("doc_id")), "originals")
     group = Window.partitionBy("signature")
     met = staged(_sharing_enough(
         docs.mapInArrow(_sign, "signature long, doc_id long")
         .select("signature", "doc_id", F.min("doc_id").over(group).alias("hub"), F.max("doc_id").over(group).alias("top"))
-        .where("hub < top").select("signature", "doc_id", "hub"), profiles), "signatures")
+        .where("hub < top").select("signature", "doc_id", "hub"), profiles, originals), "signatures")
     first = staged(_closest_hubs(met), "hubs")
     links = staged(_verified(first, docs, percent), "links")
     named = connected_components(links)
@@ -255,15 +282,18 @@ def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> Data
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
     open_rows = staged(_rarest(
         placed.join(open_groups.where("low < high").select("signature", "members"), "signature"), profiles), "open")
-    other = open_rows.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = (open_rows.withColumnRenamed("doc_id", "a").join(other, "signature")
-             .where("a < b AND component <> other").select("a", "b").distinct())
+    pairs = (open_rows.alias("a").join(open_rows.alias("b"), "signature")
+             .where("a.doc_id < b.doc_id AND a.component <> b.component").where(_may_be_similar(percent))
+             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     counters = profiles.select("doc_id", "counters")
     near = (pairs.join(counters.toDF("a", "a_counters"), "a").join(counters.toDF("b", "b_counters"), "b")
             .select("a", "b", "a_counters", "b_counters").mapInArrow(_near_enough(percent), "a long, b long"))
     more = staged(_verified(staged(near, "pairs").join(first, ["a", "b"], "left_anti"), docs, percent), "links")
     named = connected_components(links.union(more))
-    return (profiles.select("doc_id", "n_shingles").join(named, F.col("doc_id") == F.col("node"), "left")
+    components = staged(
+        originals.join(named, F.col("doc_id") == F.col("node"), "left")
+        .select("set_digest", F.coalesce("component", "doc_id").alias("component")), "components")
+    return (profiles.select("doc_id", "n_shingles", "set_digest").join(components, "set_digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
