@@ -6,8 +6,8 @@ target share of every source, every language and every topic at once. Dividing
 fitted by present tokens gives each cell's sampling rate, at most 1; a hash of
 the document decides whether it stays, so reruns and retries keep the same ones.
 
-Topics are clusters of hashed word counts, fitted on a bounded sample; every
-document is assigned to its nearest one.
+Topics are clusters of hashed word counts, fitted on all documents; each one is
+assigned to its nearest cluster.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demographix.llm.staging import staged
-from demographix.llm.text_hashing import BLANK_SEPARATED, split_words, text_blocks
+from demographix.llm.text_hashing import BLANK_SEPARATED, mix, split_words, text_blocks
 
 #: Values of a dimension that are raked by name, the largest first; all others
 #: share one group, which bounds the number of cells.
@@ -29,8 +29,9 @@ NAMED_VALUES = 200
 OTHER = "(other)"
 MISSING = "(none)"
 TOPICS, FEATURES = 8, 256
-#: Documents that the topic clusters are fitted on: the first the reader returns.
-TOPIC_SAMPLE = 2000
+#: Steps of the numbers in word vectors: coarse enough that their products and
+#: sums are exact, so topics do not depend on the order of documents.
+GRID = 2.0 ** -20
 #: A target share is proportional to the present share to this power: below 1,
 #: small sources, languages and topics gain at the cost of large ones.
 FLATTEN = 0.7
@@ -39,34 +40,86 @@ FLATTEN = 0.7
 KEEP_TOKENS = 0.7
 
 
-def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(number of words, normalised hashed log counts) per block of texts."""
+def word_counts(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Hashed word counts, one row per text, per block of texts."""
     for _, data, offsets in text_blocks(texts):
         words = split_words(data, offsets, BLANK_SEPARATED)
         sizes = np.diff(words.first)
         rows = np.repeat(np.arange(len(sizes)), sizes)
         cells = rows * FEATURES + (words.hashes % np.uint64(FEATURES)).astype(np.int64)
-        counts = np.log1p(np.bincount(cells, minlength=len(sizes) * FEATURES).reshape(-1, FEATURES))
-        yield sizes, counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
-
-
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE, rounds: int = 20) -> np.ndarray:
-    """Centres of spherical k-means over the sample's word counts."""
-    texts = [r[0] for r in docs.select("text").limit(sample).toLocalIterator()]
-    found = [vectors[sizes > 0] for sizes, vectors in word_counts(pa.array(texts, pa.string()))]
-    vectors = np.concatenate(found) if found else np.zeros((0, FEATURES))
-    if len(vectors) < topics:
-        return np.eye(topics, FEATURES)
-    # Farthest-point start, so that the result depends on the sample alone.
-    chosen = [int(np.argmax(vectors @ vectors.mean(axis=0)))]
-    while len(chosen) < topics:
-        chosen.append(int(np.argmin((vectors @ vectors[chosen].T).max(axis=1))))
-    centres = vectors[chosen]
+        yield np.bincount(cells, minlength=len(sizes) * FEATURES).reshape(-1, FEATURES)
+
+
+def _on_grid(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in steps of ``GRID``, whose products and sums are exact."""
+    return np.round(vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12) / GRID) * GRID
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
+    """Centres of spherical k-means over the word counts of all documents.
+
+    Counts are taken once and written; every round sums them up per centre.
+    There are fewer centres than ``topics`` if fewer documents differ.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for counts in word_counts(batch.column(1)):
+                keys = batch.column(0).slice(row, len(counts))
+                row += len(counts)
+                some = counts.any(axis=1)
+                rows = [r.tobytes() for r in counts[some].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([keys.filter(pa.array(some)), pa.array(rows, pa.binary())], ["key", "counts"])
+
+    counted = staged(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+                     .mapInArrow(count, "key long, counts binary"), "word_counts")
+
+    def vectors(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32)
+        return _on_grid(np.log1p(counts.reshape(-1, FEATURES).astype(np.float64)))
+
+    def next_start(centres: np.ndarray) -> np.ndarray | None:
+        """A document drawn by its squared distance from the nearest centre."""
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = None
+            for batch in batches:
+                found, keys = vectors(batch), batch.column("key").to_numpy()
+                distance = np.ones(len(found))
+                if len(centres):
+                    distance = ((found ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1) - 2 * found @ centres.T).min(axis=1)
+                chance = ((mix(keys.view(np.uint64) + np.uint64(len(centres))) >> np.uint64(11)).astype(np.float64) + 1) / 2 ** 53
+                wait = np.divide(-np.log(chance), distance, out=np.full(len(found), np.inf), where=distance > 0)
+                for i in np.flatnonzero(wait == wait.min(initial=np.inf))[:1]:
+                    if wait[i] < np.inf and (best is None or wait[i] < best[0]):
+                        best = float(wait[i]), found[i].tobytes()
+            if best:
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in best], ["wait", "vector"])
+
+        first = counted.mapInArrow(draw, "wait double, vector binary").orderBy("wait", "vector").first()
+        return first and np.frombuffer(first["vector"])
+
+    centres = np.zeros((0, FEATURES))
+    while len(centres) < topics and (start := next_start(centres)) is not None:
+        centres = np.concatenate((centres, start[None]))
+    if not len(centres):
+        return np.zeros((1, FEATURES))
     for _ in range(rounds):
-        nearest = np.argmax(vectors @ centres.T, axis=1)
-        sums = np.stack([vectors[nearest == k].sum(axis=0) for k in range(topics)])
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centres)
+        def add_up(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(centres.shape)
+            for batch in batches:
+                found = vectors(batch)
+                sums += np.eye(len(centres))[np.argmax(found @ centres.T, axis=1)].T @ found
+            cells = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums.ravel()[cells])], ["cell", "total"])
+
+        sums = np.zeros(centres.size)
+        for cell, total in counted.mapInArrow(add_up, "cell long, total double").groupBy("cell").agg(F.sum("total")).collect():
+            sums[cell] = total
+        sums = sums.reshape(centres.shape)
+        moved = np.where(sums.any(axis=1, keepdims=True), _on_grid(sums), centres)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
@@ -76,9 +129,9 @@ def with_topics(docs: DataFrame, centres: np.ndarray, tokens: str, topic: str) -
         for batch in batches:
             names = batch.schema.names
             sizes, nearest = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for size, vectors in word_counts(batch.column(names.index("text"))):
-                sizes.append(size)
-                nearest.append(np.argmax(vectors @ centres.T, axis=1))
+            for counts in word_counts(batch.column(names.index("text"))):
+                sizes.append(counts.sum(axis=1))
+                nearest.append(np.argmax(_on_grid(np.log1p(counts)) @ centres.T, axis=1))
             sizes, nearest = np.concatenate(sizes), np.concatenate(nearest)
             labels = pa.array([f"topic{k}" if n else None for k, n in zip(nearest, sizes)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64()), labels], [*names, tokens, topic])

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from demographix.llm.source_mixing import mixed, rake, sample_to_targets
+from demographix.llm.source_mixing import fit_topics, mixed, rake, sample_to_targets
 
 
 def test_raked_sums_meet_every_target():
@@ -38,3 +38,16 @@ def test_odd_rows(spark):
     assert len(found) == 5 and all(0 <= r._rate <= 1 for r in found)
     assert not any(r._kept for r in found if r.doc_id < 3)
     assert mixed(docs.limit(0)).count() == 0
+
+
+def test_topics_that_occur_only_late_get_clusters(spark):
+    # Made-up texts: each theme has words of its own, and all but the first start after 2500 documents.
+    docs = spark.range(0, 4000, 1, 1).select(
+        F.col("id").alias("doc_id"), F.expr("if(id < 2500, 0, 1 + id % 5)").alias("theme"), F.lit("a").alias("source"),
+        F.lit("en").alias("lang")).withColumn(
+        "text", F.expr("concat_ws(' ', transform(sequence(1, 30), i -> concat('w', theme, '_', (i + doc_id) % 32)))"))
+    found = mixed(docs).groupBy("theme").agg(F.collect_set("_topic").alias("topics")).collect()
+    topics = [t for r in found for t in r.topics]
+    assert len(found) == 6 and len(topics) == len(set(topics))
+    shuffled = docs.repartition(7, "text")
+    assert (fit_topics(docs) == fit_topics(shuffled)).all()
