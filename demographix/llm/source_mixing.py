@@ -12,21 +12,21 @@ assigned to its nearest cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demographix.llm.staging import staged
 from demographix.llm.text_hashing import BLANK_SEPARATED, mix, split_words, text_blocks
 
-#: Values of a dimension that are raked by name, the largest first; all others
-#: share one group, which bounds the number of cells.
-NAMED_VALUES = 200
-OTHER = "(other)"
+#: Tables of up to so many cells, present or not, are raked in memory, larger ones
+#: by Spark.
+CELLS_IN_MEMORY = 1 << 20
 MISSING = "(none)"
 TOPICS, FEATURES = 8, 256
 #: Steps of the numbers in word vectors: coarse enough that their products and
@@ -165,44 +165,71 @@ def rake(present: np.ndarray, targets: list[np.ndarray], keep: float = 1.0, roun
     return fitted
 
 
-def _named_values(docs: DataFrame, column: str, tokens: str, most: int) -> dict[str, float]:
-    rows = (docs.groupBy(F.coalesce(F.col(column).cast("string"), F.lit(MISSING)).alias("value"))
-            .agg(F.sum(tokens).alias("n")).orderBy(F.desc("n"), "value").limit(most).collect())
-    return {r["value"]: float(r["n"]) for r in rows}
+def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = 1.0, rounds: int = 200,
+               tolerance: float = 1e-9) -> DataFrame:
+    """What ``rake`` does, for tables of any size: adds ``fitted`` to ``cells``,
+    which has a column per dimension and ``present``. ``targets`` has a table
+    ``(value, target)`` per dimension."""
+    total = (cells.agg(F.sum("present")).first()[0] or 0.0) * keep
+    fitted = staged(cells.withColumn("fitted", F.col("present") * keep), "raking")
+    for _ in range(rounds):
+        before = fitted.select(*targets, F.col("fitted").alias("before"))
+        for d, target in targets.items():
+            sums = fitted.groupBy(F.col(d).alias("value")).agg(F.sum("fitted").alias("sum")).where("sum > 0").join(target, "value")
+            sums = staged(sums, "raking")
+            wanted = max(sums.agg(F.sum("target")).first()[0] or 0.0, 1e-300)
+            factors = sums.select(F.col("value").alias(d), (F.col("target") * (total / wanted) / F.col("sum")).alias("factor"))
+            scaled = F.col("fitted") * F.coalesce("factor", F.lit(1.0))
+            fitted = staged(fitted.join(factors, d, "left").select(
+                *targets, "present", (F.least(scaled, "present") if keep < 1 else scaled).alias("fitted")), "raking")
+        moved = fitted.join(before, list(targets)).agg(F.max(F.abs(F.col("fitted") - F.col("before")))).first()[0] or 0.0
+        if moved <= tolerance * max(total, 1e-300):
+            break
+    return fitted
 
 
 def sampling_rates(docs: DataFrame, tokens: str, columns: Mapping[str, str],
                    targets: Mapping[str, Mapping[str, float]] | None = None, flatten: float = FLATTEN,
-                   keep: float = KEEP_TOKENS, most: int = NAMED_VALUES) -> tuple[dict[str, list[str]], DataFrame]:
-    """The named values of each dimension and a small table of rates per cell.
+                   keep: float = KEEP_TOKENS, in_memory: int = CELLS_IN_MEMORY) -> DataFrame:
+    """A table of the rate per cell, with one column per dimension.
 
     ``columns`` maps dimensions to columns of ``docs``. ``targets`` gives shares
     per value; for a dimension without them they follow from ``flatten``.
     """
     spark = docs.sparkSession
-    named = {d: list((targets or {}).get(d) or _named_values(docs, c, tokens, most)) for d, c in columns.items()}
-    cells = docs.groupBy(*[_grouped(c, named[d]).alias(d) for d, c in columns.items()]).agg(
-        F.sum(tokens).alias("n")).collect()
-    values = {d: sorted({r[d] for r in cells} | set(named[d])) for d in columns}
-    present = np.zeros([max(1, len(values[d])) for d in columns])
-    for r in cells:
-        present[tuple(values[d].index(r[d]) for d in columns)] += r["n"] or 0
-    wanted = []
-    for axis, d in enumerate(columns):
-        shares = present.sum(axis=tuple(i for i in range(present.ndim) if i != axis)) / max(present.sum(), 1)
-        given = (targets or {}).get(d)
-        # Values without a given target keep their present share.
-        wanted.append(np.array([given.get(v, s) for v, s in zip(values[d], shares)]) if given else shares ** flatten)
-    fitted = rake(present, wanted, keep)
+    cells = staged(docs.groupBy(*[_value(c).alias(d) for d, c in columns.items()]).agg(
+        F.coalesce(F.sum(tokens), F.lit(0)).cast("double").alias("present")), "mixing")
+    total, *sizes = cells.agg(F.sum("present"), *[F.count_distinct(d) for d in columns]).first()
+    wanted = {}
+    for d in columns:
+        share = F.sum("present") / max(total or 0.0, 1.0)
+        wanted[d] = cells.groupBy(F.col(d).alias("value")).agg(share.alias("share"))
+        if given := (targets or {}).get(d):
+            # Values without a given target keep their present share.
+            named = spark.createDataFrame([(v, float(t)) for v, t in given.items()], "value string, target double")
+            wanted[d] = wanted[d].join(named, "value", "left").select("value", F.coalesce("target", "share").alias("target"))
+        else:
+            wanted[d] = wanted[d].select("value", F.pow("share", F.lit(flatten)).alias("target"))
+    if math.prod(sizes) > in_memory:
+        wanted = {d: staged(t, "mixing") for d, t in wanted.items()}
+        rate = F.when(F.col("present") > 0, F.least(F.col("fitted") / F.col("present"), F.lit(1.0))).otherwise(0.0)
+        return rake_table(cells, wanted, keep).select(*columns, rate.alias("rate"))
+    shares = [dict(sorted(map(tuple, wanted[d].collect()))) for d in columns]
+    places = [{v: i for i, v in enumerate(s)} for s in shares]
+    rows = cells.collect()
+    present = np.zeros([max(1, len(s)) for s in shares])
+    at = [tuple(p[r[d]] for p, d in zip(places, columns)) for r in rows]
+    for r, place in zip(rows, at):
+        present[place] = r["present"]
+    fitted = rake(present, [np.array(list(s.values()) or [0.0]) for s in shares], keep)
     rate = np.minimum(np.divide(fitted, present, out=np.zeros_like(fitted), where=present > 0), 1.0)
-    rows = [(*[r[d] for d in columns], float(rate[tuple(values[d].index(r[d]) for d in columns)])) for r in cells]
     schema = ", ".join(f"{d} string" for d in columns) + ", rate double"
-    return named, spark.createDataFrame(rows, schema)
+    rates = [(*[r[d] for d in columns], float(rate[place])) for r, place in zip(rows, at)]
+    return F.broadcast(spark.createDataFrame(rates, schema))
 
 
-def _grouped(column: str, named: list[str]):
-    value = F.coalesce(F.col(column).cast("string"), F.lit(MISSING))
-    return F.when(value.isin(named), value).otherwise(F.lit(OTHER)) if named else F.lit(OTHER)
+def _value(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(MISSING))
 
 
 def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0,
@@ -218,11 +245,10 @@ def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
     columns = {"source": "source", "lang": "lang", "topic": "_topic"}
     # One pass over the texts; the shares are then taken from its sums.
     sums = staged(measured.groupBy("source", "lang", "_topic").agg(F.sum("_tokens").alias("_tokens")), "mixing")
-    named, rates = sampling_rates(sums, "_tokens", columns, targets, **settings)
+    rates = sampling_rates(sums, "_tokens", columns, targets, **settings)
     renamed = rates.toDF(*[f"_cell_{d}" for d in columns], "_rate")
-    matches = [_grouped(c, named[d]) == F.col(f"_cell_{d}") for d, c in columns.items()]
-    # At most (NAMED_VALUES + 1) squared cells per topic.
-    joined = measured.join(F.broadcast(renamed), matches, "left").drop(*[f"_cell_{d}" for d in columns])
+    matches = [_value(c) == F.col(f"_cell_{d}") for d, c in columns.items()]
+    joined = measured.join(renamed, matches, "left").drop(*[f"_cell_{d}" for d in columns])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
     return joined.withColumn("_kept", (F.col("_tokens") > 0) & (draw < F.coalesce("_rate", F.lit(0.0))))
 

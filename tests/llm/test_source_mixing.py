@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from demographix.llm.source_mixing import fit_topics, mixed, rake, sample_to_targets
+from demographix.llm.source_mixing import fit_topics, mixed, rake, sample_to_targets, sampling_rates
 
 
 def test_raked_sums_meet_every_target():
@@ -51,3 +51,22 @@ def test_topics_that_occur_only_late_get_clusters(spark):
     assert len(found) == 6 and len(topics) == len(set(topics))
     shuffled = docs.repartition(7, "text")
     assert (fit_topics(docs) == fit_topics(shuffled)).all()
+
+
+def test_every_small_source_keeps_its_own_target(spark):
+    # One source holds 60% of the tokens, 800 others 0.05% each.
+    sums = spark.range(801).select(
+        F.concat(F.lit("s"), "id").alias("source"), F.when(F.expr("id % 3 = 0"), "en").otherwise("de").alias("lang"),
+        F.expr("if(id = 0, 1200000, 1000)").alias("n"))
+    columns = {"source": "source", "lang": "lang"}
+    rates = {r.source: r.rate for r in sampling_rates(sums, "n", {"source": "source"}, keep=0.4).collect()}
+    small, large = 0.0005 ** 0.7, 0.6 ** 0.7
+    assert len(rates) == 801
+    assert np.isclose(rates["s0"], 0.4 / 0.6 * large / (large + 800 * small), rtol=0.02)
+    assert np.isclose(rates["s7"], 0.4 / 0.0005 * small / (large + 800 * small), rtol=0.02)
+    few = sums.where("id < 9")
+    given = {"lang": {"en": 0.5}}
+    found = [sorted(map(tuple, sampling_rates(few, "n", columns, given, keep=k, in_memory=m).collect()))
+             for k in (0.6, 1.0) for m in (1000, 0)]
+    for a, b in (found[:2], found[2:]):
+        assert [r[:2] for r in a] == [r[:2] for r in b] and np.allclose([r[2] for r in a], [r[2] for r in b])
