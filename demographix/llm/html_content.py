@@ -4,7 +4,7 @@ The events of the standard library's streaming parser are gathered into lines,
 one per block element. Each line gets its ratio of text to tags; the ratios are
 smoothed with a Gaussian, so that short lines take after their surroundings, and
 split into two clusters around a threshold. The parts of the page that hold
-lines of the upper cluster are its content. Lines inside elements that announce
+lines of the upper cluster are its content, with all their lines. Lines inside elements that announce
 themselves as something else (menus, footers, adverts, forms, ...) never count.
 """
 
@@ -33,7 +33,9 @@ DROPPED = frozenset(
 #: Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold the parts of a page.
-PARTS = frozenset("article body div main section td".split())
+PARTS = frozenset("article body div main section".split())
+#: Parts that are content as a whole, with the parts inside them.
+WHOLE = frozenset(("article", "main"))
 #: Words in a class, id or role that announce something other than content.
 _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|"
@@ -49,11 +51,12 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, dropped, part
+        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, dropped, part, part is whole
         self.lines: list[tuple[int, str, int]] = []
+        self.whole: set[int] = set()
         self.text: list[str] = []
         self.tags = 0
-        self.parts = 0
+        self.outer = [0]  # the part around each part
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -76,13 +79,16 @@ class _Lines(HTMLParser):
             if tag == "br":
                 self.text.append(" ")
             return
-        _, dropped, part = self.open[-1]
+        _, dropped, part, whole = self.open[-1]
         marked = any(k in ("class", "id", "role") and v and _MARKED.search(v) for k, v in attrs)
-        page_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
-        if tag in PARTS:
-            self.parts += 1
-            part = self.parts
-        self.open.append((tag, dropped or tag in DROPPED or page_header or (marked and tag not in ("html", "body")), part))
+        page_header = tag == "header" and not any(t in WHOLE for t, *_ in self.open)
+        dropped = dropped or tag in DROPPED or page_header or (marked and tag not in ("html", "body"))
+        if tag in PARTS and not whole:
+            self.outer.append(part)
+            part, whole = len(self.outer) - 1, tag in WHOLE
+            if whole:
+                self.whole.add(part)
+        self.open.append((tag, dropped, part, whole))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -141,9 +147,24 @@ def main_text(html: str | None) -> str:
     for (part, text, _), ratio in zip(lines, ratios):
         weight[part] += len(text)
         chosen[part] += len(text) * bool(ratio >= border)
-    # A part is content if most of its text is dense, or if it holds most of the page.
+    # A part is content if most of its text is dense, or if it holds most of the page;
+    # an article if any of its text is dense.
     total = sum(weight.values())
-    content = {p for p in weight if 2 * chosen[p] >= weight[p] or 2 * weight[p] > total}
+    content = {p for p in weight if 2 * chosen[p] >= weight[p] or 2 * weight[p] > total or (chosen[p] and p in parser.whole)}
+    if not content & parser.whole:
+        # Without an article, the smallest part around most of the dense text stands for it.
+        dense, within = sum(chosen.values()), [chosen[p] for p in range(len(parser.outer))]
+        for part in range(len(within) - 1, 0, -1):
+            if 2 * within[part] > dense:
+                break
+            within[parser.outer[part]] += within[part]
+        else:
+            part = 0
+        inside = {part}
+        for inner in range(part + 1, len(within)):
+            if parser.outer[inner] in inside:
+                inside.add(inner)
+        content |= inside
     return "\n\n".join(text for part, text, _ in lines if part in content)
 
 

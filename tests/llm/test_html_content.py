@@ -7,6 +7,9 @@ from demographix.llm.html_content import extract_pages, main_text, smoothed, thr
 
 LONG = "This paragraph has enough plain words to look like the body of an article, and then some more of them."
 MENU = "<ul>" + "".join(f'<li><a href="/{i}">Item {i}</a></li>' for i in range(12)) + "</ul>"
+CELLS = [f"c{i}" for i in range(12)]
+TABLE = "<table>" + "".join(f"<tr><td>{a}</td><td>{b}</td></tr>" for a, b in zip(CELLS[::2], CELLS[1::2])) + "</table>"
+ITEMS = "<ul>" + "".join(f"<li>{c}</li>" for c in CELLS) + "</ul>"
 
 PAGES = [
     (None, ""), ("", ""), ("<p></p><script>var a='<p>x</p>'</script>", ""),
@@ -19,6 +22,10 @@ PAGES = [
     (f"<header>{LONG}</header><main><section><p>{LONG}</p></section><section><p>{LONG}</p></section></main>",
      f"{LONG}\n\n{LONG}"),
     (f"<article><p>{LONG}</p><p>cut off &am", f"{LONG}\n\ncut off &am"),
+    (f"<body>{MENU}<article><p>{LONG * 4}</p><p>{LONG * 4}</p>{TABLE}<section>{ITEMS}</section></article>",
+     "\n\n".join([LONG * 4, LONG * 4, *CELLS, *CELLS])),
+    (f"<body>{MENU}<div><div>{LONG * 4}</div><div>{LONG * 4}</div>{TABLE}<section>{ITEMS}</section></div>",
+     "\n\n".join([LONG * 4, LONG * 4, *CELLS, *CELLS])),
 ]
 
 
