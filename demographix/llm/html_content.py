@@ -5,7 +5,8 @@ one per block element. Each line gets its ratio of text to tags; the ratios are
 smoothed with a Gaussian, so that short lines take after their surroundings, and
 split into two clusters around a threshold. The parts of the page that hold
 lines of the upper cluster are its content, with all their lines. Lines inside elements that announce
-themselves as something else (menus, footers, adverts, forms, ...) never count.
+themselves as something else (menus, footers, adverts, forms, ...) never count,
+unless they are wrappers: marked elements and forms around the content itself.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -46,12 +48,30 @@ _CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
               "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}, "head": {"body"}}
 
 
+@dataclass
+class _Marked:
+    """A marked element or form, and what it holds."""
+
+    outer: int
+    in_article: bool
+    article: bool = False
+    heading: bool = False
+    size: int = 0
+
+
 class _Lines(HTMLParser):
-    """Collects (part of the page, text, number of tags) per line of content."""
+    """Collects (part of the page, text, number of tags) per line of content.
 
-    def __init__(self) -> None:
+    ``wrappers`` numbers the marked elements and forms that are not dropped.
+    """
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, dropped, part, part is whole
+        # tag, dropped, part, part is whole, innermost marked element (-1 within what is dropped anyway)
+        self.open: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]
+        self.wrappers = wrappers
+        self.marked = [_Marked(0, False)]  # the first stands for the page
+        self.article_text = False
         self.lines: list[tuple[int, str, int]] = []
         self.whole: set[int] = set()
         self.text: list[str] = []
@@ -79,16 +99,25 @@ class _Lines(HTMLParser):
             if tag == "br":
                 self.text.append(" ")
             return
-        _, dropped, part, whole = self.open[-1]
+        _, dropped, part, whole, within = self.open[-1]
         marked = any(k in ("class", "id", "role") and v and _MARKED.search(v) for k, v in attrs)
         page_header = tag == "header" and not any(t in WHOLE for t, *_ in self.open)
-        dropped = dropped or tag in DROPPED or page_header or (marked and tag not in ("html", "body"))
+        marked = (marked or tag == "form") and tag not in ("html", "body")
+        if page_header or (tag in DROPPED and tag != "form"):
+            dropped, within = True, -1
+        elif within >= 0:
+            self.marked[within].article |= tag in WHOLE and not marked
+            self.marked[within].heading |= tag == "h1"
+            if marked:
+                self.marked.append(_Marked(within, any(t in WHOLE for t, *_ in self.open)))
+                within = len(self.marked) - 1
+                dropped = dropped or within not in self.wrappers
         if tag in PARTS and not whole:
             self.outer.append(part)
             part, whole = len(self.outer) - 1, tag in WHOLE
             if whole:
                 self.whole.add(part)
-        self.open.append((tag, dropped, part, whole))
+        self.open.append((tag, dropped, part, whole, within))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -102,8 +131,24 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        _, dropped, _, whole, within = self.open[-1]
+        if not dropped:
             self.text.append(data)
+        if within >= 0 and (size := len(data.strip())):
+            self.marked[within].size += size
+            self.article_text |= whole and not within
+
+    def found_wrappers(self) -> frozenset[int]:
+        """Marked elements and forms around an article, or around a main heading
+        or most of the text unless the page has an article elsewhere."""
+        for element in reversed(self.marked[1:]):
+            outer = self.marked[element.outer]
+            outer.article |= element.article
+            outer.heading |= element.heading
+            outer.size += element.size
+        return frozenset(
+            i for i, e in enumerate(self.marked) if i and (e.article or (
+                (e.heading or 2 * e.size > self.marked[0].size) and (e.in_article or not self.article_text))))
 
 
 def smoothed(values: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
@@ -129,15 +174,22 @@ def threshold(values: np.ndarray) -> float:
         border = moved
 
 
+def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(wrappers)
+    parser.feed(html)
+    parser.close()
+    parser.end_line()
+    return parser
+
+
 def main_text(html: str | None) -> str:
     """The content lines of a page, white space within each turned into single
     spaces, joined by blank lines. Null, empty or textless pages give ''."""
     if not html:
         return ""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
+    parser = _parsed(html)
+    if wrappers := parser.found_wrappers():
+        parser = _parsed(html, wrappers)
     lines = parser.lines
     if not lines:
         return ""

@@ -26,6 +26,12 @@ PAGES = [
      "\n\n".join([LONG * 4, LONG * 4, *CELLS, *CELLS])),
     (f"<body>{MENU}<div><div>{LONG * 4}</div><div>{LONG * 4}</div>{TABLE}<section>{ITEMS}</section></div>",
      "\n\n".join([LONG * 4, LONG * 4, *CELLS, *CELLS])),
+    *((f"<body>{before}<article><h1>Head</h1><p>{LONG}</p></article><div class=sidebar><p>{LONG}</p></div>{after}",
+       f"Head\n\n{LONG}")
+      for before, after in (("<div class='content-sidebar-wrap'>", "</div>"), ("<form id=page>", "</form>"),
+                            ("<form><div class='layout has-sidebar'>", "</div></form>"))),
+    (f"<div class='layout has-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=share>{LONG}</div></div>", f"{LONG}\n\n{LONG}"),
+    (f"<article><p>{LONG}</p></article><div class=comments><h1>Replies</h1><p>{LONG * 3}</p></div>", LONG),
 ]
 
 
