@@ -13,6 +13,7 @@ sequences that switch language now and then.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +38,7 @@ UNKNOWN = "und"
 
 #: Words are runs of ASCII letters and non-ASCII characters.
 _LETTERS = byte_class(bytes([*range(0x00, 0x61), *range(0x7B, 0x80)]))
+_ASCII_LETTER = re.compile("[A-Za-z]")
 
 
 def word_features(data: np.ndarray, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +207,7 @@ def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     # Characters beyond ASCII need not be letters.
     for i in np.flatnonzero(~np.isnan(shares[:, 0])) if len(texts) else ():
         text = texts[int(i)].as_py()
-        if not text[:64].isascii() and not any(c.isalpha() for c in text):
+        if not _ASCII_LETTER.search(text) and not any(c.isalpha() for c in text):
             shares[i] = np.nan
     return shares
 

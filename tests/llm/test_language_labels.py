@@ -43,5 +43,7 @@ def test_switching_text_and_odd_rows(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("score", F.lit("x"))
     got = [r.lang_pred for r in label_languages(docs, model).orderBy("doc_id").collect()]
     assert got == ["und"] * 4 + ["en", "de"]
+    signs = pa.array(["1234 5678 " * 10 + "€", "-" * 64 + "—", "-" * 64 + " größer"])
+    assert np.isnan(language_shares(signs, model)[:, 0]).tolist() == [True, True, False]
     assert label_languages(docs, fit([], [])).where("lang_pred = 'und'").count() == len(texts)
     assert label_languages(docs.limit(0), model).count() == 0
