@@ -23,17 +23,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demographix.llm.text_hashing import Words, byte_class, mix, running_hash, span_hash, split_words, text_blocks
-
-#: Labelled documents per language to learn from, and languages to learn at most
-#: (those with most documents).
-DOCUMENTS_PER_LANGUAGE, LANGUAGES = 250, 100
+from demographix.llm.text_hashing import (
+    BLOCK_BYTES,
+    Words,
+    byte_class,
+    mix,
+    running_hash,
+    span_hash,
+    split_words,
+    text_blocks,
+)
+
+#: Labelled documents per language to learn from.
+DOCUMENTS_PER_LANGUAGE = 250
 #: Words of a training sequence, and the mean length of a stretch in one language.
 SEQUENCE_WORDS, STRETCH_WORDS = 48, 16
 SEQUENCES, EPOCHS, BATCH = 3000, 8, 100
+#: With many languages there are more sequences, so that each one occurs often enough.
+SEQUENCES_PER_LANGUAGE = 30
 FEATURE_BITS = 17
-#: Words whose passes run side by side; a longer text makes a larger block.
-PASS_WORDS = 2_000_000
+#: Scores (words times languages) whose passes run side by side; a longer text
+#: makes a larger block.
+PASS_SCORES = 8_000_000
 UNKNOWN = "und"
 
 #: Words are runs of ASCII letters and non-ASCII characters.
@@ -130,7 +141,8 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
     usable = [k for k in range(width) if len(pools[k])]
     rng = np.random.default_rng(seed)
     # A new stretch starts at any word of any language, each as likely.
-    new = rng.random((SEQUENCES, SEQUENCE_WORDS)) < 1 / STRETCH_WORDS
+    sequences = max(SEQUENCES, SEQUENCES_PER_LANGUAGE * width)
+    new = rng.random((sequences, SEQUENCE_WORDS)) < 1 / STRETCH_WORDS
     new[:, 0] = True
     words = np.zeros(new.shape, np.int64)
     for i, j in zip(*np.nonzero(new)):
@@ -142,7 +154,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
         words[:, j] = np.where(new[:, j], words[:, j], np.where(same, following, words[:, j - 1]))
     slopes, change_slopes = np.full((size, width), 1e-6, np.float32), np.full((width, width), 1e-6, np.float32)
     for _ in range(EPOCHS):
-        for chosen in np.array_split(rng.permutation(SEQUENCES), max(1, SEQUENCES // BATCH)):
+        for chosen in np.array_split(rng.permutation(sequences), max(1, sequences // BATCH)):
             flat = words[chosen].ravel()
             counts = first[flat + 1] - first[flat]
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -178,8 +190,11 @@ def _pair_expectations(scores: np.ndarray, transitions: np.ndarray) -> np.ndarra
     for t in range(steps - 2, -1, -1):
         behind[:, t] = (behind[:, t + 1] * local[:, t + 1]) @ change.T
         behind[:, t] /= behind[:, t].sum(axis=1, keepdims=True)
-    pairs = ahead[:, :-1, :, None] * change * (behind[:, 1:] * local[:, 1:])[:, :, None, :]
-    return (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1)).astype(np.float32)
+    width = change.shape[0]
+    left, right = ahead[:, :-1].reshape(-1, width), (behind[:, 1:] * local[:, 1:]).reshape(-1, width)
+    # Each place's pairs sum to 1; adding them up as a product never holds them all.
+    left = left / ((left @ change) * right).sum(axis=1, keepdims=True)
+    return (change * (left.T @ right)).astype(np.float32)
 
 
 def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -197,10 +212,11 @@ def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
             shares[rows[some]] = sums / np.diff(first)[some][:, None]
         held.clear()
 
-    for row, data, offsets in text_blocks(texts):
+    # Rows of scores are as wide as there are languages.
+    for row, data, offsets in text_blocks(texts, min(BLOCK_BYTES, 32 * BLOCK_BYTES // max(1, len(model.languages)))):
         words = split_words(data, offsets, _LETTERS)
         held.append((row, model.emissions(data, words), words.first))
-        if sum(len(s) for _, s, _ in held) >= PASS_WORDS:
+        if sum(s.size for _, s, _ in held) >= PASS_SCORES:
             finish()
     if held:
         finish()
@@ -212,14 +228,14 @@ def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     return shares
 
 
-def learn_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, most: int = LANGUAGES) -> LanguageModel:
-    """Fit a model on a fixed pseudo-random sample of ``docs(doc_id, text, lang)``."""
+def learn_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
+    """Fit a model of every label on a fixed pseudo-random sample of
+    ``docs(doc_id, text, lang)``."""
     labelled = docs.where("lang IS NOT NULL")
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).select("lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").join(F.broadcast(frequent), "lang")
+    chosen = (labelled.select("doc_id", "lang")
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("doc_id").distinct())
-    # At most ``most * per_language`` ids.
+    # At most ``per_language`` ids for each language.
     rows = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi").where("text IS NOT NULL")
             .select("doc_id", "text", "lang").collect())
     rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["text"]))

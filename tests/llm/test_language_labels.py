@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from demographix.llm import language_labels
 from demographix.llm.language_labels import document_languages, fit, label_languages, language_shares, marginals
 
 
@@ -47,3 +48,10 @@ def test_switching_text_and_odd_rows(spark):
     assert np.isnan(language_shares(signs, model)[:, 0]).tolist() == [True, True, False]
     assert label_languages(docs, fit([], [])).where("lang_pred = 'und'").count() == len(texts)
     assert label_languages(docs.limit(0), model).count() == 0
+
+
+def test_every_label_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_labels, "fit", lambda texts, labels: sorted(labels))
+    docs = spark.range(390).selectExpr("id AS doc_id", "concat('text ', id) AS text", "concat('l', id % 130) AS lang")
+    learned = language_labels.learn_languages(docs, per_language=2)
+    assert learned == sorted(f"l{i}" for i in range(130) for _ in range(2))
