@@ -86,7 +86,7 @@ def unary_counts(words: list[bytes]) -> np.ndarray:
     rows = np.repeat(np.arange(len(words)), lengths)
     counts = np.bincount(rows * _CLASSES + letters, minlength=len(words) * _CLASSES).reshape(-1, _CLASSES)
     bits = counts[:, :, None] > np.arange(_LEVELS)
-    return np.packbits(bits.reshape(len(words), -1), axis=1).view(np.uint64)
+    return np.packbits(bits.reshape(-1, _CLASSES * _LEVELS), axis=1).view(np.uint64)
 
 
 def _bits(codes: np.ndarray) -> np.ndarray:

@@ -123,8 +123,12 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
                                     np.ones(len(known), bool))
     # Features of few documents could explain these by chance. The others are
     # numbered anew from 1, and words without any are left out.
-    held, count = np.unique(np.unique((bag[sentence][:, None] << 32 | features[word]).ravel()) & 0xFFFFFFFF, return_counts=True)
-    used = np.concatenate(([0], held[(count >= LEAST_DOCUMENTS) & (held > 0)]))
+    document, held = distinct_pairs(bag[sentence], word, np.ones(len(known), bool))
+    count = np.zeros(len(model.weights), np.int64)
+    for kind in features.T:
+        pairs = np.unique(document * len(count) + kind[held])
+        count += np.bincount(pairs % len(count), minlength=len(count))
+    used = np.concatenate(([0], np.flatnonzero(count[1:] >= LEAST_DOCUMENTS) + 1))
     place = np.searchsorted(used, features)
     place[place == len(used)] = 0
     features = np.where(used[place] == features, place, 0)

@@ -56,6 +56,7 @@ def made_up_texts(rng, stems, n):
 def test_equals_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(sv, "CELL_WORDS", 40)
     monkeypatch.setattr(sv, "LEAF_WORDS", 4)
+    monkeypatch.setattr(sv, "SAMPLE_WORDS", 60)
     rng = random.Random(11)
     stems = ["lantern", "lanterns", "àqueduct", "marigold", "threshold", "banana", "bananas", "x" * 300]
     texts = made_up_texts(rng, stems, 400) + [None, "", "lantern", "1 2 3"]
