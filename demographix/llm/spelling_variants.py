@@ -69,7 +69,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_blocks(batch.column(0), 1 << 22):
+            for _, data, offsets in text_blocks(batch.column(0)):
                 words = letter_runs(data, offsets)
                 _, at, n = np.unique(words.hashes, return_index=True, return_counts=True)
                 texts = span_texts(lower_ascii(data), words.starts[at], words.ends[at])
