@@ -439,18 +439,29 @@ def test_class_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fold_training_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out loss after each kept round of every fold."""
+    """Held-out error and loss after each round of every fold."""
     _, cv = model.cross_validated(spark, root)
     return model.training_curve(cv)
 
 
 def train_age_model(spark: SparkSession, root: str) -> DataFrame:
-    """Group models trained on all labelled users, saved in a new version
-    folder: rounds, positives, most important features and model paths."""
-    plan, cv = model.cross_validated(spark, root)
-    folder = new_version_folder(saved_table_base(spark, "age_models", root))
-    summary = model.full_model_summary(plan, cv, save_folder=folder)
-    return spark.read.parquet(write_version(summary, f"{folder}/summary"))
+    """A model trained on all labelled users and saved: its rounds, its path and
+    what each feature adds to it."""
+    _, cv = model.cross_validated(spark, root)
+    return model.full_model_summary(cv, saved_table_base(spark, "age_model", root))
+
+
+def tune_age_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out scores for each share of features that a tree may use; the model
+    of all labelled users with the best share is saved."""
+    _, cv = model.cross_validated(spark, root)
+    return model.tune_features(cv, saved_table_base(spark, "tuned_age_model", root))
+
+
+def model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How far the held-out score falls when one feature is scrambled."""
+    _, cv = model.cross_validated(spark, root)
+    return model.feature_importance(cv)
 
 
 def predict_age_groups(spark: SparkSession, root: str) -> DataFrame:

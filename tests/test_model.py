@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demographix import jobs
+from demographix.operators.boosted_trees import BoostingParams, models_from_table
 from demographix.operators.rows import user_labels
 from demographix.sources.tables import read_table
 
@@ -69,11 +70,34 @@ def test_confusion_matrix_counts_every_labelled_user_once(spark, root):
     assert right / sum(sizes.values()) > max(sizes.values()) / sum(sizes.values())
 
 
-def test_curve_and_full_model(spark, root):
+def test_curves_show_the_patience(spark, root):
     curve = jobs.fold_training_curve(spark, root).toPandas()
     assert set(curve.fold) == {0, 1, 2, 3}
+    for _, rounds in curve.groupby("fold"):
+        errors = rounds.sort_values("round").valid_error.tolist()
+        best = rounds.best_round.iloc[0]
+        assert errors.index(min(errors)) + 1 == best
+        assert len(errors) == min(best + BoostingParams().patience, BoostingParams().max_rounds)
+
+
+def test_full_model_is_saved(spark, root):
     summary = jobs.train_age_model(spark, root).toPandas()
-    assert (summary.rounds >= 1).all() and len(summary) >= 2
-    from pyspark.ml.classification import GBTClassificationModel
-    first = summary.iloc[0]
-    assert GBTClassificationModel.load(first.model_path).getNumTrees == first.rounds
+    assert len(summary) == 33 and abs(summary.gain_share.sum() - 1) < 1e-6
+    saved = models_from_table(spark.read.parquet(summary.model_path[0]))["all users"]
+    assert saved.rounds == summary.rounds[0] >= 1
+
+
+def test_tuning_chooses_the_best_share_of_features(spark, root):
+    found = jobs.tune_age_model(spark, root).toPandas()
+    assert sorted(found.feature_fraction) == [0.1, 0.5, 1.0]
+    best = found.sort_values(["weighted_f1", "feature_fraction"], ascending=[False, True]).iloc[0]
+    assert found.chosen.sum() == 1 and best.chosen
+    metrics = jobs.cv_fold_metrics(spark, root).toPandas()
+    assert abs(found[found.feature_fraction == 1].weighted_f1.iloc[0] - metrics.weighted_f1.mean()) < 1e-9
+
+
+def test_scrambled_features(spark, root):
+    found = jobs.model_feature_importance(spark, root).toPandas().set_index("feature")
+    assert sorted(found.position) == list(range(1, 34)) and found.weighted_f1.nunique() == 1
+    assert abs(found.weighted_f1 - found.shuffled_f1 - found.f1_drop).max() < 1e-12
+    assert found.f1_drop.max() > 0.01
