@@ -19,7 +19,8 @@ from demographix.plans import feature_checks
 from demographix.plans import features as feat
 from demographix.plans import launches, model, reports, usage_profile as up
 from demographix.schemas import APP_INFO, TABLES
-from demographix.sources import csv_io, ingest
+from demographix.session import work_root
+from demographix.sources import csv_io, ingest, raw_exports
 from demographix.sources.storage import materialize_table, new_version_folder, saved_table_base, stream_base, write_version
 from demographix.sources.tables import Tables
 from demographix.streaming import usage_streams as streams
@@ -381,6 +382,15 @@ def ingest_basic_info(spark: SparkSession, root: str) -> DataFrame:
                                     saved_table_base(spark, "ingested_basic_info", root))
 
 
+def load_raw_csv_tables(spark: SparkSession, exports: str) -> DataFrame:
+    """The seven raw CSV exports in the folder ``exports`` loaded into typed
+    tables, summarised per column. The folder of the loaded tables, which all
+    other jobs can read, and the records set aside are logged."""
+    loaded = raw_exports.load_exports(spark, exports, f"{work_root(spark)}/demographix/raw_exports")
+    _log.info("load_raw_csv_tables folder=%s rejected=%s", loaded.folder, loaded.rejected)
+    return raw_exports.column_summary(spark, loaded)
+
+
 # Sketches -------------------------------------------------------------------
 
 def approx_app_reach(spark: SparkSession, root: str) -> DataFrame:

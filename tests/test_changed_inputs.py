@@ -30,14 +30,14 @@ def test_ranks_of_a_large_group_with_payload(spark, reuse):
 def copy_tables(source: str, target: str) -> None:
     for table in ("age_train", "age_test", "user_basic_info", "user_behavior_info", "user_app_actived", "user_app_usage",
                   "app_info"):
-        shutil.copy(f"{source}/{table}.parquet", f"{target}/{table}.parquet")
+        shutil.copyfile(f"{source}/{table}.parquet", f"{target}/{table}.parquet")
 
 
 def test_jobs_see_replaced_tables(spark, sf_small, sf_mid, scratch_dir):
     copy_tables(sf_small, scratch_dir)
     few = jobs.usage_profile(spark, scratch_dir).count()
     assert jobs.usage_with_category(spark, scratch_dir).where("category IS NOT NULL").count() > 0
-    shutil.copy(f"{sf_mid}/user_app_usage.parquet", f"{scratch_dir}/user_app_usage.parquet")
+    shutil.copyfile(f"{sf_mid}/user_app_usage.parquet", f"{scratch_dir}/user_app_usage.parquet")
     assert jobs.usage_profile(spark, scratch_dir).count() > few
     other = spark.createDataFrame([("no such app", "games")], "appId string, category string")
     other.toPandas().to_parquet(f"{scratch_dir}/app_info.parquet")
@@ -49,7 +49,7 @@ def test_streams_read_a_folder_table(spark, sf_small, scratch_dir):
     usage = spark.read.parquet(f"{sf_small}/user_app_usage.parquet")
     folder = f"{scratch_dir}/folder"
     usage.repartition(3).write.parquet(f"{folder}/user_app_usage.parquet")
-    shutil.copy(f"{sf_small}/app_info.parquet", f"{folder}/app_info.parquet")
+    shutil.copyfile(f"{sf_small}/app_info.parquet", f"{folder}/app_info.parquet")
     for tables in (scratch_dir, folder):
         stream = {tuple(r) for r in jobs.daily_usage_stream(spark, tables).collect()}
         batch = {tuple(r) for r in jobs.daily_usage_summary(spark, tables).collect()}
