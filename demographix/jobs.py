@@ -310,6 +310,28 @@ def phone_sessions(spark: SparkSession, root: str) -> DataFrame:
     return launches.phone_sessions(_t(spark, root).user_app_launch)
 
 
+def app_switches(spark: SparkSession, root: str) -> DataFrame:
+    """Which app people open right after which, within one phone session."""
+    return launches.app_switches(_t(spark, root).user_app_launch)
+
+
+def apps_used_together(spark: SparkSession, root: str) -> DataFrame:
+    """Apps that run at the same time on one phone."""
+    return launches.apps_used_together(_t(spark, root).user_app_launch)
+
+
+def launches_with_last_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Each app launch with what the usage log last knew of its user before that day."""
+    t = _t(spark, root)
+    return launches.launches_with_last_usage(t.user_app_launch, t.user_app_usage)
+
+
+def usage_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Usage by age group, category and day, with all subtotals."""
+    t = _t(spark, root)
+    return reports.usage_cube(t.age_train, t.user_app_usage, t.app_info)
+
+
 # Data quality and ingestion -------------------------------------------------
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ for them and the very common app cannot skew them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -343,3 +345,28 @@ def user_weekday_usage(usage: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("weekend"), F.col("duration"))).alias("weekday_seconds"),
         F.count(F.when(F.col("weekend"), 1)).alias("weekend_records"),
         F.sum(F.when(F.col("weekend"), F.col("duration"))).alias("weekend_seconds"))
+
+
+def usage_cube(age_train: DataFrame, usage: DataFrame, app_info: DataFrame) -> DataFrame:
+    """Users, records and seconds of labelled users for every subset of age group,
+    category and day; ``by_age``, ``by_category`` and ``by_day`` name the subset.
+
+    A record of an app with two categories counts in both, but once where
+    categories are not told apart. Usage is summed up per user first, at each
+    level of detail, so that users are counted by plain row counts.
+    """
+    measures = F.sum("records").alias("records"), F.sum("duration_sum").alias("duration_sum")
+    daily = usage.groupBy("uid", "appId", calendar_date("use_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(nan_to_null("duration")).alias("duration_sum"))
+    labelled = daily.join(user_labels(age_train, keep_unlabelled=False), "uid")
+    detailed = labelled.join(broadcast_if_small(catalog_pairs(app_info)), "appId", "left")
+    levels = []
+    for by_category, rows in ((True, detailed), (False, labelled.withColumn("category", F.lit(None).cast("string")))):
+        for by_day in (True, False):
+            day = F.col("day") if by_day else F.lit(None).cast("date")
+            levels.append(rows.groupBy("uid", "age_group", "category", day.alias("day")).agg(*measures)
+                          .withColumns({"by_category": F.lit(by_category), "by_day": F.lit(by_day)}))
+    per_user = reduce(DataFrame.unionByName, levels).withColumn("by_age", F.explode(F.array(F.lit(True), F.lit(False))))
+    return (per_user.groupBy("by_age", "by_category", "by_day", F.when(F.col("by_age"), F.col("age_group")).alias("age_group"),
+                             "category", "day")
+            .agg(F.count(F.lit(1)).alias("users"), *measures))
