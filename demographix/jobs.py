@@ -537,3 +537,10 @@ def usage_profile_stream(spark: SparkSession, root: str) -> DataFrame:
     base = stream_base(spark, "usage_profile_stream", root)
     source = streams.usage_source(spark, f"{root}/{USAGE_TABLE}")
     return streams.usage_profile_stream(source, _t(spark, root).app_info, base)
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Active users of each day and over the last 7 and 28 days; a rerun reads
+    only new files of the log."""
+    source = streams.usage_source(spark, f"{root}/{USAGE_TABLE}")
+    return streams.rolling_active_users(source, stream_base(spark, "rolling_active_users", root))

@@ -11,6 +11,8 @@
   merges exactly (statistics, distinct pairs, per-category counts, the
   longest record), so a batch costs in proportion to its own rows and a late
   record still changes a maximum, mode or longest record.
+* ``rolling_active_users``: a count and a mergeable sketch of each day's users,
+  from which users over the last 7 and 28 days follow.
 
 Keyed outputs are upsert logs: every micro-batch appends its changed
 rows with the batch id, and the current table is the newest row per key. A
@@ -25,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demographix.functions.columns import has_text, nan_to_null, nulls_last_key
+from demographix.functions.columns import calendar_date, has_text, nan_to_null, nulls_last_key
 from demographix.operators.catalog import catalog_pairs, coded_catalog
 from demographix.operators.joins import broadcast_if_small
 from demographix.schemas import USER_APP_USAGE
@@ -122,6 +124,39 @@ def daily_usage_table(spark: SparkSession, base: str) -> DataFrame:
     return totals.join(distincts, "use_date", "inner").select("use_date", *DAILY_COLUMNS)
 
 
+# Active users over rolling windows ------------------------------------------
+
+#: Sketches of 2^13 counters are off by about 1%.
+SKETCH_SIZE = 13
+WINDOWS = {"users_7d_est": 7, "users_28d_est": 28}
+
+
+def rolling_active_users(stream: DataFrame, base: str, trigger: dict | None = None) -> DataFrame:
+    """Keep the users of every day up to date, and return the rolling counts.
+
+    Only new records are read: they update a count and a sketch of the users of
+    their days. Late ones do too, and so count in every window over their day.
+    """
+    users = (stream.select(calendar_date("use_date").alias("day"), "uid").where("day IS NOT NULL")
+             .dropDuplicates(["day", "uid"]).groupBy("day")
+             .agg(F.count(F.lit(1)).alias("users"), F.hll_sketch_agg("uid", F.lit(SKETCH_SIZE)).alias("sketch")))
+    _run(users.writeStream.outputMode("update").foreachBatch(upsert_log_writer(f"{base}/days")),
+         f"{base}/checkpoints/days", trigger)
+    return rolling_users_table(stream.sparkSession, base)
+
+
+def rolling_users_table(spark: SparkSession, base: str) -> DataFrame:
+    """(day, users, users_7d_est, users_28d_est): the exact users of each day of
+    ``rolling_active_users``, and estimates over it and the days before it."""
+    days = latest_rows(spark, f"{base}/days", ["day"], ["users", "sketch"])
+    # Every day's sketch is merged into the windows of the following days.
+    ahead = days.select(F.explode(F.sequence(F.lit(0), F.lit(max(WINDOWS.values()) - 1))).alias("ahead"), "day", "sketch")
+    windows = ahead.groupBy(F.date_add("day", F.col("ahead")).alias("day")).agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("ahead") < length, F.col("sketch")))).alias(name)
+        for name, length in WINDOWS.items()])
+    return days.join(windows, "day").select("day", "users", *WINDOWS)
+
+
 # Usage profile --------------------------------------------------------------
 
 PROFILE_STATE = ("stats", "distincts", "code_counts", "peaks")
