@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,19 +50,17 @@ def _typed(field: T.StructField) -> tuple[Column, Column]:
 
 def load_export(spark: SparkSession, path: str, schema: T.StructType, table: str, set_aside: str) -> int:
     """Save the records of the CSV file or folder ``path`` as the Parquet table
-    ``table``, and broken ones, if any, under ``set_aside``; returns their number."""
+    ``table``, and broken ones under ``set_aside``; returns their number."""
     texts = T.StructType([*(T.StructField(name, T.StringType()) for name in schema.names), T.StructField(_BROKEN, T.StringType())])
     records = (spark.read.schema(texts).options(**EXACT_TEXT, multiLine=spans_lines(spark, path))
                .option("columnNameOfCorruptRecord", _BROKEN).csv(path))
     columns = {field.name: _typed(field) for field in schema}
     reason = F.coalesce(F.when(F.col(_BROKEN).isNotNull(), f"not {len(schema)} fields"), *[wrong for _, wrong in columns.values()])
-    seen = Observation()
-    (records.withColumn("reason", reason).observe(seen, F.count("reason").alias("rejected"))
-     .where("reason IS NULL").select(*[value.alias(name) for name, (value, _) in columns.items()]).write.parquet(table))
-    if seen.get["rejected"]:
-        record = F.coalesce(F.col(_BROKEN), F.to_csv(F.struct(*schema.names), dict(EXACT_TEXT)))
-        records.select(record.alias("record"), reason.alias("reason")).where("reason IS NOT NULL").write.parquet(set_aside)
-    return seen.get["rejected"]
+    judged = records.withColumn("reason", reason)
+    judged.where("reason IS NULL").select(*[value.alias(name) for name, (value, _) in columns.items()]).write.parquet(table)
+    record = F.coalesce(F.col(_BROKEN), F.to_csv(F.struct(*schema.names), dict(EXACT_TEXT)))
+    judged.where("reason IS NOT NULL").select(record.alias("record"), "reason").write.parquet(set_aside)
+    return spark.read.schema("record STRING, reason STRING").parquet(set_aside).count()
 
 
 def load_exports(spark: SparkSession, exports: str, base: str) -> LoadedTables:

@@ -17,7 +17,7 @@ def load(spark, folder, text, schema):
         file.write(text)
     rejected = load_export(spark, f"{folder}/export.csv", schema, f"{folder}/table", f"{folder}/set_aside")
     rows = [tuple(r) for r in spark.read.schema(schema).parquet(f"{folder}/table").collect()]
-    aside = [tuple(r) for r in spark.read.parquet(f"{folder}/set_aside").collect()] if rejected else []
+    aside = [tuple(r) for r in spark.read.parquet(f"{folder}/set_aside").collect()]
     assert len(aside) == rejected
     return rows, sorted(aside)
 
