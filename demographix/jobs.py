@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demographix.operators import associations, catalog, cleaning, profiling, sketches, tokens
 from demographix.operators.rows import user_labels
-from demographix.plans import feature_checks
+from demographix.plans import app_scores, feature_checks
 from demographix.plans import features as feat
 from demographix.plans import launches, model, reports, usage_profile as up
 from demographix.schemas import APP_INFO, TABLES
@@ -496,6 +496,13 @@ def model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return model.feature_importance(cv)
 
 
+def age_scores_from_apps(spark: SparkSession, root: str) -> DataFrame:
+    """A score per user and age group from installed apps alone, out of sample
+    for training users."""
+    t = _t(spark, root)
+    return app_scores.age_scores_from_apps(t.age_train, t.age_test, t.user_app_actived)
+
+
 def predict_age_groups(spark: SparkSession, root: str) -> DataFrame:
     """From the seven tables to one voted age group per test user.
 
