@@ -4,15 +4,19 @@ The events of the standard library's streaming parser are gathered into lines,
 one per block element. Each line gets its ratio of text to tags; the ratios are
 smoothed with a Gaussian, so that short lines take after their surroundings, and
 split into two clusters around a threshold. The parts of the page that hold
-lines of the upper cluster are its content, with all their lines. Lines inside elements that announce
-themselves as something else (menus, footers, adverts, forms, ...) never count,
-unless they are wrappers: marked elements and forms around the content itself.
+lines of the upper cluster are its content, with all their lines.
+
+Lines inside elements that announce themselves as something else (menus,
+footers, adverts, forms, ...) never count, unless they are wrappers: marked
+elements and forms around the content itself. Reader comments are never
+wrappers, whatever they hold. An id made from a heading, such as
+``social-impact``, announces nothing, and headings are content by themselves.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -38,14 +42,39 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 PARTS = frozenset("article body div main section".split())
 #: Parts that are content as a whole, with the parts inside them.
 WHOLE = frozenset(("article", "main"))
-#: Words in a class, id or role that announce something other than content.
-_MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_COMMENTS = r"comments?|disqus|replies"
+_OTHER = (r"ad|ads|advert\w*|banner|breadcrumbs?|cookies?|consent|footer|menu|modal|nav|navbar|navigation|newsletter|"
+          r"notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
+#: Words that say where or in what shape a part of a page is, not what it is about.
+_LAYOUT = (r"area|bar|block|body|bottom|box|buttons?|center|column|container|content|form|global|group|header|icons|inner|"
+           r"items?|left|links|list|main|outer|page|panel|posts?|primary|reader|right|secondary|section|signup|site|slot|"
+           r"thread|top|user|wrap|wrapper|\d+")
+#: Words in a class or role that announce something other than content.
+_MARKED = re.compile(rf"(?:^|[\s_-])(?:{_COMMENTS}|{_OTHER})(?:$|[\s_-])", re.IGNORECASE)
+#: Ids that hold such a word and otherwise only words of layout.
+_MARKED_ID = re.compile(
+    rf"\s*(?:(?:{_LAYOUT})[_-]+)*(?:{_COMMENTS}|{_OTHER})(?:[_-]+(?:{_COMMENTS}|{_OTHER}|{_LAYOUT}))*\s*", re.IGNORECASE)
+#: Single class names, roles or ids of reader comments.
+_READERS = re.compile(
+    rf"(?:^|.*\s)(?:(?:{_LAYOUT})[_-]+)*(?:{_COMMENTS})(?:[_-]+(?:{_COMMENTS}|{_LAYOUT}))*(?:$|\s.*)", re.IGNORECASE | re.DOTALL)
 #: An open element of the first kind ends when one of the second kind starts.
 _CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
-              "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}, "head": {"body"}}
+              "th": {"td", "th", "tr"}, "tr": {"tr"}}
+
+
+def _announced(tag: str, attrs: list) -> tuple[bool, bool]:
+    """Whether an element is marked as something other than content, and
+    whether as reader comments."""
+    if tag in HEADINGS or tag in ("html", "body"):
+        return False, False
+    marked = readers = False
+    for name, value in attrs:
+        if value and name in ("class", "id", "role") and _MARKED.search(value):
+            if name != "id" or _MARKED_ID.fullmatch(value):
+                marked = True
+                readers = readers or bool(_READERS.fullmatch(value))
+    return marked, readers
 
 
 @dataclass
@@ -69,6 +98,10 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         # tag, dropped, part, part is whole, innermost marked element (-1 within what is dropped anyway)
         self.open: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]
+        # Depths of the open elements by tag, of all blocks and of all parts.
+        self.at: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+        self.parts: list[int] = []
         self.wrappers = wrappers
         self.marked = [_Marked(0, False)]  # the first stands for the page
         self.article_text = False
@@ -85,31 +118,39 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.text = []
 
+    def close_from(self, depth: int) -> None:
+        """End the open elements at ``depth`` and deeper."""
+        while len(self.open) > depth:
+            tag = self.open.pop()[0]
+            self.at[tag].pop()
+            if tag in BLOCKS:
+                self.blocks.pop()
+            if tag in PARTS:
+                self.parts.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += not self.open[-1][1]
         if tag in BLOCKS:
             self.end_line()
-            for depth in range(len(self.open) - 1, 0, -1):
-                if tag in _CLOSED_BY.get(self.open[depth][0], ()):
-                    del self.open[depth:]
-                    break
-                if self.open[depth][0] in BLOCKS:
-                    break
+            if self.at["head"] and tag == "body":
+                self.close_from(self.at["head"][-1])
+            elif self.blocks and tag in _CLOSED_BY.get(self.open[self.blocks[-1]][0], ()):
+                self.close_from(self.blocks[-1])
         if tag in VOID:
             if tag == "br":
                 self.text.append(" ")
             return
         _, dropped, part, whole, within = self.open[-1]
-        marked = any(k in ("class", "id", "role") and v and _MARKED.search(v) for k, v in attrs)
-        page_header = tag == "header" and not any(t in WHOLE for t, *_ in self.open)
-        marked = (marked or tag == "form") and tag not in ("html", "body")
-        if page_header or (tag in DROPPED and tag != "form"):
+        marked, readers = _announced(tag, attrs)
+        in_article = bool(self.at["article"] or self.at["main"])
+        marked = marked or tag == "form"
+        if readers or (tag == "header" and not in_article) or (tag in DROPPED and tag != "form"):
             dropped, within = True, -1
         elif within >= 0:
             self.marked[within].article |= tag in WHOLE and not marked
             self.marked[within].heading |= tag == "h1"
             if marked:
-                self.marked.append(_Marked(within, any(t in WHOLE for t, *_ in self.open)))
+                self.marked.append(_Marked(within, in_article))
                 within = len(self.marked) - 1
                 dropped = dropped or within not in self.wrappers
         if tag in PARTS and not whole:
@@ -117,18 +158,22 @@ class _Lines(HTMLParser):
             part, whole = len(self.outer) - 1, tag in WHOLE
             if whole:
                 self.whole.add(part)
+        depth = len(self.open)
+        self.at[tag].append(depth)
+        if tag in BLOCKS:
+            self.blocks.append(depth)
+        if tag in PARTS:
+            self.parts.append(depth)
         self.open.append((tag, dropped, part, whole, within))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth][0] in PARTS and tag not in BLOCKS:
-                return
+        # A stray end tag closes nothing, nor does one of a phrase beyond its part of the page.
+        depths = self.at.get(tag)
+        if depths and (tag in BLOCKS or not self.parts or depths[-1] > self.parts[-1]):
+            self.close_from(depths[-1])
 
     def handle_data(self, data: str) -> None:
         _, dropped, _, whole, within = self.open[-1]

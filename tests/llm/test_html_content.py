@@ -1,5 +1,7 @@
 """Main text of made-up pages with known content."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -32,6 +34,11 @@ PAGES = [
                             ("<form><div class='layout has-sidebar'>", "</div></form>"))),
     (f"<div class='layout has-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=share>{LONG}</div></div>", f"{LONG}\n\n{LONG}"),
     (f"<article><p>{LONG}</p></article><div class=comments><h1>Replies</h1><p>{LONG * 3}</p></div>", LONG),
+    (f"<article><h2 id=social-impact>Impact</h2><p>{LONG}</p><section id=search-algorithms><h2 class=share>Search</h2>"
+     f"<p>{LONG}</p></section><div id=share-buttons>Share</div></article>", f"Impact\n\n{LONG}\n\nSearch\n\n{LONG}"),
+    (f"<article><p>{LONG}</p></article><section class='wide comment-list'><article><p>{LONG}</p></article></section>", LONG),
+    (f"<body><div><p>{LONG}</p></div><div id=comments><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>", LONG),
+    (f"<div class='page has-comments'><article><p>{LONG}</p></article></div>", LONG),
 ]
 
 
@@ -52,3 +59,15 @@ def test_whole_table(spark):
 def test_smoothing_and_threshold():
     assert np.allclose(smoothed(np.full(5, 3.0)), 3.0)
     assert 2 < threshold(np.array([1.0, 1, 2, 9, 10])) < 9
+
+
+@pytest.mark.parametrize("noise", ["</i>", "<i>", "<b><div></b>", "<i><hr>", "<div class=share><header>"])
+def test_bad_markup_takes_time_in_proportion_to_its_length(noise):
+    def seconds(repeats):
+        html = "<i>" * repeats + noise * repeats + f"<p>{LONG}"
+        start = time.process_time()
+        main_text(html)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 20 * max(0.02, min(seconds(5_000) for _ in range(3)))
