@@ -1,8 +1,10 @@
 """Turn chat data of several layouts into one training format and back.
 
-The layout of a table is recognised by a fingerprint: the hash of its nested
-field paths selects a declarative mapping to canonical turns (conversation,
-turn number, role, text). Formatted conversations look like
+Layouts are recognised by fingerprints: the hash of nested field paths selects a
+declarative mapping to canonical turns (conversation, turn number, role, text).
+Where a table has the fields of one layout, its schema decides; where it has
+those of several, the fields that are filled decide for every row. Formatted
+conversations look like
 
     <turn>user<text>Hello</turn><turn>assistant<text>Hi</turn>
 
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,17 +32,19 @@ from demographix.llm.staging import staged
 class Layout:
     """Field paths of a layout, and SQL for its turns.
 
-    ``turns`` gives an array of (role, text) per row; None marks a layout with
-    one row per turn, which already has the canonical columns.
+    ``turns`` gives an array of (role, text) per row, numbered from 0 unless
+    ``number`` gives the number of a row's only turn.
     """
 
     name: str
     paths: tuple[str, ...]
-    turns: str | None
+    turns: str
+    number: str = "i"
 
     @property
-    def fingerprint(self) -> str:
-        return _digest(self.paths)
+    def canonical(self) -> str:
+        return (f"transform({self.turns}, (t, i) -> struct(cast({self.number} AS BIGINT) AS turn,"
+                " cast(t.role AS STRING) AS role, cast(t.text AS STRING) AS text))")
 
 
 def _digest(paths) -> str:
@@ -59,7 +64,7 @@ LAYOUTS = (
            "array(struct('user' AS role, instruction AS text), struct('assistant' AS role, output AS text))"),
     Layout("prompt", ("prompt", "completion"),
            "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, completion AS text))"),
-    Layout("turn rows", ("turn", "role", "text"), None),
+    Layout("turn rows", ("turn", "role", "text"), "array(struct(role, text))", "turn"),
 )
 
 
@@ -72,28 +77,62 @@ def field_paths(kind: T.DataType, prefix: str = "") -> list[str]:
     return [prefix]
 
 
-def recognise(schema: T.StructType) -> Layout:
-    """The first layout whose fingerprint the schema has, other fields aside."""
-    paths = field_paths(schema)
-    for layout in LAYOUTS:
-        if _digest(set(paths) & set(layout.paths)) == layout.fingerprint:
-            return layout
-    raise ValueError(f"no chat layout has the fields {', '.join(paths)}")
+def recognise(schema: T.StructType) -> list[Layout]:
+    """The layouts whose fields the schema has, without those that another one of
+    them covers. Other fields don't matter."""
+    paths = set(field_paths(schema))
+    found = [layout for layout in LAYOUTS if paths.issuperset(layout.paths)]
+    found = [x for x in found if not any(set(x.paths) < set(y.paths) for y in found)]
+    if not found:
+        raise ValueError(f"no chat layout has the fields {', '.join(sorted(paths))}")
+    return found
+
+
+def _top(path: str) -> str:
+    return path.partition("[]")[0]
+
+
+def fingerprints(layouts: list[Layout]) -> dict[str, int]:
+    """The layout of every combination of filled fields, by the hash of their paths.
+
+    It is the one with the largest part of its fields filled; of equals, the first.
+    """
+    known = {p for layout in layouts for p in layout.paths}
+    fields = sorted({_top(p) for p in known})
+    chosen = {}
+    for n in range(1, len(fields) + 1):
+        for filled in combinations(fields, n):
+            paths = [p for p in known if _top(p) in filled]
+            parts = [sum(p in paths for p in layout.paths) / len(layout.paths) for layout in layouts]
+            chosen[_digest(paths)] = parts.index(max(parts))
+    return chosen
+
+
+def _row_layout(layouts: list[Layout]) -> Column:
+    """The place in ``layouts`` of each row's layout; a row without any filled
+    field raises an error."""
+    inner = {p: _top(p) for layout in layouts for p in layout.paths}
+    filled = F.concat_ws("\n", *[F.when(F.col(top).isNotNull(), F.lit(p)) for p, top in sorted(inner.items())])
+    places = F.create_map(*[F.lit(x) for item in fingerprints(layouts).items() for x in item])
+    return F.coalesce(places[F.sha2(filled, 256)], F.raise_error(F.lit("a row has no field of any chat layout")).cast("int"))
 
 
 def canonical_turns(chats: DataFrame, key: str = "conv_id") -> DataFrame:
     """``(key, turn, role, text)`` for chats of any known layout.
 
-    Null roles and texts become empty. A conversation without turns gives no row.
+    Rows of different layouts may stand in one table, which then has the fields of
+    all; a row that fills none of them raises an error. Null roles and texts
+    become empty. A conversation without turns gives no row.
     """
-    layout = recognise(chats.schema)
-    if layout.turns is None:
-        turns = chats.select(key, "turn", "role", "text")
-    else:
-        turns = chats.select(key, F.posexplode(F.expr(layout.turns)).alias("turn", "said")).select(
-            key, "turn", "said.role", "said.text")
-    return turns.select(key, F.col("turn").cast("long").alias("turn"),
-                        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
+    layouts = recognise(chats.schema)
+    said = F.expr(layouts[0].canonical)
+    if len(layouts) > 1:
+        place = _row_layout(layouts)
+        said = F.when(place == 0, said)
+        for k, layout in enumerate(layouts[1:], 1):
+            said = said.when(place == k, F.expr(layout.canonical))
+    return chats.select(key, F.explode(said).alias("said")).select(
+        key, "said.turn", *[F.coalesce(f"said.{c}", F.lit("")).alias(c) for c in ("role", "text")])
 
 
 def _escaped(text: str) -> Column:

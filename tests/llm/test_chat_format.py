@@ -46,7 +46,7 @@ def test_layouts_give_the_same_turns(spark):
     names = []
     for rows, schema in tables:
         chats = spark.createDataFrame(rows, schema).withColumn("extra", F.lit("ignored"))
-        names.append(recognise(chats.schema).name)
+        names += [layout.name for layout in recognise(chats.schema)]
         assert [tuple(r) for r in canonical_turns(chats).orderBy("turn").collect()] == [
             (1, 0, "user", ask), (1, 1, "assistant", answer)]
         back = read_chats(format_chats(chats)).first()
@@ -54,3 +54,18 @@ def test_layouts_give_the_same_turns(spark):
     assert names == [layout.name for layout in LAYOUTS]
     with pytest.raises(ValueError):
         recognise(spark.createDataFrame([(1,)], "x int").schema)
+
+
+def test_rows_of_several_layouts_in_one_table(spark):
+    said = "array<struct<role:string,content:string>>"
+    # Made-up chats, each with the fields of one layout; one has no answer.
+    rows = [(1, [("user", "a"), ("assistant", "b")], None, None, None, None, None),
+            (2, None, "c", "d", None, None, None), (3, None, "e", None, None, None, None),
+            (4, None, None, None, 7, "user", "f"), (4, None, None, None, 8, "assistant", None), (5, [], None, None, None, None, None)]
+    chats = spark.createDataFrame(
+        rows, f"conv_id long, messages {said}, instruction string, output string, turn int, role string, text string")
+    assert sorted(map(tuple, canonical_turns(chats).collect())) == [
+        (1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "c"), (2, 1, "assistant", "d"),
+        (3, 0, "user", "e"), (3, 1, "assistant", ""), (4, 7, "user", "f"), (4, 8, "assistant", "")]
+    with pytest.raises(Exception, match="no field of any chat layout"):
+        canonical_turns(chats.select("conv_id", *[F.when(F.col("conv_id") > 1, F.col(c)).alias(c) for c in chats.columns[1:]])).collect()
