@@ -3,7 +3,8 @@
 A payload longer than ``CHUNK_BYTES`` is written as a chain of segments: a first
 record and ``continuation`` records that name its id and their own number. Each
 segment carries the digest of the payload up to its end, so the reader checks a
-payload chunk by chunk, in bounded memory, and finds lost or altered segments.
+payload chunk by chunk, in bounded memory, and finds lost or altered segments;
+the last one also states the length of all their blocks.
 Pages with the same payload are stored once and revisited by the others.
 
 Spark's text source writes and reads the files, so archives can lie in any store
@@ -31,7 +32,7 @@ REVISIT_BYTES = 1000
 VERSION = b"WARC/1.1"
 _END = "\r\n\r\n"
 _READ = ("record string, segment long, segments long, page_id long, record_type string, refers_to long,"
-         " payload_bytes long, digest string, chunk binary")
+         " payload_bytes long, digest string, block_bytes long, total_bytes long, chunk binary")
 _READ_NAMES = [x.split()[0] for x in _READ.split(",")]
 
 
@@ -69,6 +70,8 @@ def _page_records(page_id: int, url: str | None, payload: memoryview, refers_to:
         if k == 1:
             yield _record({"WARC-Type": "response", "WARC-Record-ID": name, **common, **segment}, http + bytes(piece))
         else:
+            if k == len(pieces):
+                segment["WARC-Segment-Total-Length"] = len(http) + len(payload)
             yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
                            "WARC-Segment-Origin-ID": name, **common, **segment}, bytes(piece))
 
@@ -111,7 +114,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in batch.column(0):
             head, _, block = value.as_py().removeprefix(VERSION + b"\r\n").partition(_END.encode())
             fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
-            block = block[:int(fields["Content-Length"])]
+            block_bytes, total = int(fields["Content-Length"]), fields.get("WARC-Segment-Total-Length")
+            block = block[:block_bytes]
             kind, segment = fields["WARC-Type"], int(fields.get("WARC-Segment-Number", 1))
             length = None
             if kind != "continuation":
@@ -127,32 +131,37 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             refers_to = fields.get("Refers-To-Page-ID")
             rows.append((fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), segment, count,
                          int(fields["Page-ID"]), kind, refers_to and int(refers_to), length,
-                         digest if count == 1 else fields["Digest-So-Far"], block if count > 1 else None))
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+                         digest if count == 1 else fields["Digest-So-Far"], block_bytes, total and int(total),
+                         block if count > 1 else None))
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(),
+                 pa.int64(), pa.int64(), pa.binary()]
         columns = list(zip(*rows)) or [()] * len(kinds)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], _READ_NAMES)
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per payload; segments arrive in order and are checked one by one."""
-    name, so_far, size, expected, first = None, hashlib.sha1(), 0, 0, None
+    name, so_far, size, blocks, expected, first = None, hashlib.sha1(), 0, 0, 0, None
     for batch in batches:
         done = []
         for row in zip(*batch.columns):
-            record, segment, count, page_id, kind, refers_to, length, digest = (x.as_py() for x in row[:8])
+            record, segment, count, page_id, kind, refers_to, length, digest, block_bytes, total = (
+                x.as_py() for x in row[:10])
             if count > 1:
                 if segment == 1:
-                    name, so_far, size, expected, first = record, hashlib.sha1(), 0, 1, length
-                chunk = row[8].as_buffer()
+                    name, so_far, size, blocks, expected, first = record, hashlib.sha1(), 0, 0, 1, length
+                chunk = row[10].as_buffer()
                 so_far.update(chunk)
                 size += chunk.size
+                blocks += block_bytes
                 if record != name or segment != expected or so_far.hexdigest() != digest:
                     raise ValueError(f"segment {segment} of record {record} is missing or damaged")
                 expected += 1
                 if segment < count:
                     continue
-                if size != first:
-                    raise ValueError(f"record {record} has {size} bytes instead of {first}")
+                if size != first or blocks != total:
+                    raise ValueError(f"record {record} has {size} bytes of payload and {blocks} in all,"
+                                     f" instead of {first} and {total}")
                 kind, length = "response", size
             done.append((page_id, length, digest, kind, refers_to))
         columns = list(zip(*done)) or [()] * 5

@@ -36,6 +36,9 @@ def test_lost_segments_are_noticed(spark, scratch_dir):
     write_archive(page, f"{scratch_dir}/warc")
     part = next(Path(f"{scratch_dir}/warc").glob("part-*"))
     records = gzip.decompress(part.read_bytes()).split(b"WARC/1.1\r\n")
+    totals = [r.partition(b"Total-Length: ")[2].partition(b"\r\n")[0] for r in records[1:]]
+    lengths = [int(r.partition(b"\r\n\r\n")[0].rpartition(b"Content-Length: ")[2]) for r in records[1:]]
+    assert totals[-1] == str(sum(lengths)).encode() and not any(totals[:-1])
     Path(f"{scratch_dir}/cut").mkdir()
     Path(f"{scratch_dir}/cut/a.txt").write_bytes(b"WARC/1.1\r\n".join(records[:2] + records[3:]))
     with pytest.raises(Exception, match="missing or damaged"):
