@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demographix.llm.staging import staged
+from demographix.llm.staging import staged, unused_name
 from demographix.llm.text_hashing import ALPHANUMERIC, split_words, text_blocks
 
 WINDOW_WORDS = 10
@@ -45,7 +45,7 @@ class _WindowSet:
     """Benchmark windows by length and hash, with their words and items."""
 
     def __init__(self) -> None:
-        self.by_length: dict[int, dict[int, list[tuple[bytes, str | None]]]] = {}
+        self.by_length: dict[int, dict[int, dict[tuple[bytes, str | None], None]]] = {}
         self.size = 0
         self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -56,10 +56,10 @@ class _WindowSet:
             if not length:
                 return
             for at, key in zip(*words.grams(length)):
-                owners = self.by_length.setdefault(length, {}).setdefault(int(key), [])
+                owners = self.by_length.setdefault(length, {}).setdefault(int(key), {})
                 entry = (_spelled(data, words, at, length), item)
                 if entry not in owners:
-                    owners.append(entry)
+                    owners[entry] = None
                     self.size += 1
 
     def seal(self) -> _WindowSet:
@@ -180,7 +180,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", remo
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    mark = "_leaks"
+    mark = unused_name(docs, "_leaks")
     found = find_leaks(docs, benchmark, text=text, out=mark, **settings)
     if remove == "documents":
         return found.where(F.col(f"{mark}.n_hit") == 0).drop(mark)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demographix.llm.staging import staged
+from demographix.llm.staging import staged, unused_name
 from demographix.llm.text_hashing import BLANK_SEPARATED, mix, split_words, text_blocks
 
 #: Tables of up to so many cells, present or not, are raked in memory, larger ones
@@ -239,8 +239,10 @@ def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
 
     Null sources, languages and topics form a value of their own. Texts without
     words weigh nothing and are not kept. Rows with the same id and text are
-    kept or dropped together.
+    kept or dropped together. Columns of ``docs`` with the names of the added
+    ones are replaced.
     """
+    docs = docs.drop("_tokens", "_topic", "_rate", "_kept")
     measured = with_topics(docs, fit_topics(docs), "_tokens", "_topic")
     columns = {"source": "source", "lang": "lang", "topic": "_topic"}
     # One pass over the texts; the shares are then taken from its sums.
@@ -255,7 +257,9 @@ def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
 
 def sample_to_targets(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` cut down to the target shares, with unchanged columns."""
-    return mixed(docs, **settings).where("_kept").select(docs.columns)
+    aside = {c: unused_name(docs, f"input{c}") for c in docs.columns if c.startswith("_")}
+    kept = mixed(docs.withColumnsRenamed(aside), **settings).where("_kept")
+    return kept.select([F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,3 +30,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as no column of ``table`` has."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

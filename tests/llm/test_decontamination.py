@@ -43,7 +43,7 @@ def test_leaks_equal_plain_search_in_one_block_and_in_many(spark):
 
 
 def test_removal_of_documents_and_of_spans(spark):
-    docs = spark.createDataFrame(DOCS, "doc_id long, text string, source string")
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string, _leaks string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     kept = remove_leaks(docs, items)
     assert kept.columns == docs.columns

@@ -70,3 +70,11 @@ def test_every_small_source_keeps_its_own_target(spark):
              for k in (0.6, 1.0) for m in (1000, 0)]
     for a, b in (found[:2], found[2:]):
         assert [r[:2] for r in a] == [r[:2] for r in b] and np.allclose([r[2] for r in a], [r[2] for r in b])
+
+
+def test_columns_named_like_the_added_ones_pass_through(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('some words ', id) AS text", "'a' AS source", "'en' AS lang",
+                                      "id AS _tokens", "id + 1 AS _cell_lang", "id + 2 AS input_tokens")
+    kept = sample_to_targets(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} <= {tuple(r) for r in docs.collect()} and kept.count() > 0
