@@ -51,7 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the documents under ``tables``."""
+    """Apply all stages to the documents under ``tables``.
+
+    Null, empty and blank texts are dropped by the quality rules, of equal and
+    nearly equal texts the smallest ``doc_id`` stays, and an empty table gives
+    an empty list. Ids must be unique and not null; null sources and languages
+    count as a value of their own, and further columns pass through up to the
+    last stage.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, tables), name.replace(" ", "_"))
