@@ -18,9 +18,10 @@ Documents with equal sets are one from the start: the smallest stands for all.
    pair by pair. As similar ones share several signatures, each document first
    leaves its most common ones, all but one of those it must share; two similar
    documents still meet under the rarest they share. So a passage that many
-   documents hold brings few of them together. Where two meet, a bitmap of each
-   set bounds their difference from below, so most far pairs never leave the
-   join; a bound from feature counts removes more before any text is compared.
+   documents hold brings few of them together. Of all signatures with the same
+   members one is enough. Where two documents meet, a bitmap of each set bounds
+   their difference from below, so few far pairs leave the join; a bound from
+   feature counts removes more before any text is compared.
 
 All pairs at or above the threshold are either verified or already in the same
 component, so components are exact; copies never expand into all their pairs.
@@ -50,7 +51,7 @@ THRESHOLD_PERCENT = 80
 GROUP, SUBSET = 2, 1
 _COUNTERS = 128
 #: Words of 64 bits in the bitmap of a set.
-_BITMAP = [f"bits{i}" for i in range(4)]
+_BITMAP = [f"bits{i}" for i in range(32)]
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -146,9 +147,10 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for features in shingle_sets(batch.column(1)):
             sizes.append(len(features))
             needed.append(fewest_shared(features))
-            counts = np.bincount((features >> np.uint64(56)).astype(np.int64), minlength=2 * _COUNTERS)
+            slices = 64 * len(_BITMAP)
+            counts = np.bincount((features >> np.uint64(65 - slices.bit_length())).astype(np.int64), minlength=slices)
             bitmaps.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
-            counts = counts.reshape(_COUNTERS, 2).sum(axis=1)
+            counts = counts.reshape(_COUNTERS, -1).sum(axis=1)
             counters.append(counts.astype(np.uint32 if len(features) > 65535 else np.uint16).tobytes())
             digests.append(blake2b(features.tobytes(), digest_size=16).digest() if len(features) else None)
         bits = np.array(bitmaps, np.int64).reshape(-1, len(_BITMAP))
@@ -239,8 +241,20 @@ def _rarest(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("members"), F.desc("signature"))
     kept = (rows.join(profiles.select("doc_id", "needed"), "doc_id")
             .withColumn("place", F.row_number().over(common_first)).where("place >= needed"))
-    return (kept.select("signature", "doc_id", "component")
-            .join(profiles.select("doc_id", "n_shingles", *_BITMAP), "doc_id"))
+    return kept.select("signature", "doc_id", "component")
+
+
+def _one_per_member_set(rows: DataFrame) -> DataFrame:
+    """``rows`` of one signature for every set of documents from several components.
+
+    Close copies share most of their signatures, and would meet under each.
+    Member sets are told apart by 128 bits of hashes.
+    """
+    groups = rows.groupBy("signature").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit("again"), "doc_id")).alias("y"),
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    chosen = groups.where("low < high").groupBy("x", "y").agg(F.min("signature").alias("signature"))
+    return rows.join(chosen.select("signature"), "signature", "left_semi")
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -280,8 +294,11 @@ def similar_documents(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> Data
               .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     open_groups = placed.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
-    open_rows = staged(_rarest(
+    rarest = staged(_rarest(
         placed.join(open_groups.where("low < high").select("signature", "members"), "signature"), profiles), "open")
+    # Columns that can't be null keep the comparison of bitmaps short.
+    bitmaps = profiles.select("doc_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_shingles", *_BITMAP)])
+    open_rows = _one_per_member_set(rarest).join(bitmaps, "doc_id")
     pairs = (open_rows.alias("a").join(open_rows.alias("b"), "signature")
              .where("a.doc_id < b.doc_id AND a.component <> b.component").where(_may_be_similar(percent))
              .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
