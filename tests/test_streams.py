@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from demographix import jobs
 from demographix.operators.catalog import usage_with_category
 from demographix.plans.reports import daily_usage_summary
 from demographix.plans.usage_profile import usage_profile
+from demographix.sources.storage import stream_base
 from demographix.sources.tables import read_table
 from demographix.streaming import usage_streams as streams
 
@@ -79,3 +81,14 @@ def test_running_stream_follows_new_files(spark, sf_small, scratch_dir):
     finally:
         for q in running:
             q.stop()
+
+
+@pytest.mark.parametrize("job", [jobs.daily_usage_stream])
+def test_many_small_files_are_one_batch(spark, sf_small, scratch_dir, job):
+    read_table(spark, sf_small, "user_app_usage").repartition(6).write.parquet(f"{scratch_dir}/user_app_usage.parquet")
+    read_table(spark, sf_small, "app_info").write.parquet(f"{scratch_dir}/app_info.parquet")
+    assert job(spark, scratch_dir).count() > 0
+    base = stream_base(spark, job.__name__, scratch_dir)
+    commits = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{base}/checkpoint*")
+    batches = commits.where(F.col("path").rlike(r"/commits/\d+$")).select(F.regexp_extract("path", r"/commits/(\d+)$", 1)).distinct()
+    assert [r[0] for r in batches.collect()] == ["0"]
