@@ -83,7 +83,7 @@ def test_running_stream_follows_new_files(spark, sf_small, scratch_dir):
             q.stop()
 
 
-@pytest.mark.parametrize("job", [jobs.daily_usage_stream, jobs.rolling_active_users, jobs.usage_profile_stream])
+@pytest.mark.parametrize("job", [jobs.daily_usage_stream, jobs.rolling_active_users, jobs.usage_profile_stream, jobs.usage_category_stream])
 def test_many_small_files_are_one_batch(spark, sf_small, scratch_dir, job):
     read_table(spark, sf_small, "user_app_usage").repartition(6).write.parquet(f"{scratch_dir}/user_app_usage.parquet")
     read_table(spark, sf_small, "app_info").write.parquet(f"{scratch_dir}/app_info.parquet")
