@@ -116,15 +116,18 @@ def split_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orphan_user_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, uid, rows) for side-table users in neither split."""
-    known = (tables["age_train"].select("uid").unionByName(tables["age_test"].select("uid"))
-             .distinct())
-    per_table = None
-    for name in _SIDE_BITS:
-        part = (tables[name].groupBy("uid").agg(F.count(F.lit(1)).alias("rows"))
-                .withColumn("table_name", F.lit(name)))
-        per_table = part if per_table is None else per_table.unionByName(part)
-    return per_table.join(known, "uid", "left_anti").select("table_name", "uid", "rows")
+    """(table_name, uid, rows) for side-table users in neither split.
+
+    One aggregation counts every user's rows in all tables, the splits included,
+    so that no task has to sort or join users.
+    """
+    names = [*_SIDE_BITS, "age_train", "age_test"]
+    listed = union_all([tables[name].select("uid", F.lit(i).alias("table")) for i, name in enumerate(names)])
+    counts = listed.groupBy("uid").agg(*[F.count(F.when(F.col("table") == i, 1)).alias(name) for i, name in enumerate(names)])
+    # A missing uid is no user of a split.
+    orphans = counts.where("uid IS NULL OR age_train + age_test = 0")
+    rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(name).alias("rows")) for name in _SIDE_BITS])
+    return orphans.select("uid", F.inline(rows)).where("rows > 0").select("table_name", "uid", "rows")
 
 
 def duplicate_user_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -49,3 +49,8 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 def test_text_filters_reach_the_scan(spark, sf_small):
     plan = plan_of(jobs.daily_usage_summary(spark, sf_small))
     assert "PushedFilters: [IsNotNull(use_date), Not(EqualTo(use_date,))]" in plan
+
+
+def test_orphans_are_counted_without_sorting_or_joining_users(spark, sf_small):
+    plan = plan_of(jobs.orphan_user_rows(spark, sf_small))
+    assert "HashAggregate" in plan and "Join" not in plan and "Sort" not in plan
