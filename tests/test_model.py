@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from demographix import jobs
 from demographix.operators.boosted_trees import BoostingParams, models_from_table
 from demographix.operators.rows import user_labels
+from demographix.plans.features import feature_plan
+from demographix.plans.model import cross_validate
 from demographix.sources.tables import read_table
 
 
@@ -101,3 +103,9 @@ def test_scrambled_features(spark, root):
     assert sorted(found.position) == list(range(1, 34)) and found.weighted_f1.nunique() == 1
     assert abs(found.weighted_f1 - found.shuffled_f1 - found.f1_drop).max() < 1e-12
     assert found.f1_drop.max() > 0.01
+
+
+def test_training_rows_are_spread_over_all_cores(spark, root):
+    params = BoostingParams(max_rounds=1, least_rows_per_partition=50)
+    data = cross_validate(feature_plan(spark, root), params).data
+    assert data.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
