@@ -71,6 +71,13 @@ def load_exports(spark: SparkSession, exports: str, base: str) -> LoadedTables:
                                                    f"{folder}/set_aside/{name}") for name in TABLES})
 
 
+def _total(field: T.StructField) -> Column:
+    """The sum of a number column. Sums of 64-bit ids don't fit 64 bits."""
+    if field.dataType not in _NUMBERS:
+        return F.lit(None)
+    return F.sum(field.name if field.dataType == T.DoubleType() else F.col(field.name).cast("decimal(20,0)"))
+
+
 def column_summary(spark: SparkSession, loaded: LoadedTables) -> DataFrame:
     """(table_name, column_name, position, loaded, rejected, non_null,
     distinct_values, total): what each column of the loaded tables holds.
@@ -83,7 +90,7 @@ def column_summary(spark: SparkSession, loaded: LoadedTables) -> DataFrame:
         counts = table.agg(F.count("*").alias("loaded"), F.array(*[F.struct(
             F.lit(field.name).alias("column_name"), F.lit(i).alias("position"), F.count(field.name).alias("non_null"),
             F.count_distinct(field.name).alias("distinct_values"),
-            (F.sum(field.name) if field.dataType in _NUMBERS else F.lit(None)).cast("double").alias("total"))
+            _total(field).cast("double").alias("total"))
             for i, field in enumerate(schema, 1)]).alias("columns"))
         parts.append(counts.select(F.lit(name).alias("table_name"), "loaded", F.lit(rejected).cast("long").alias("rejected"),
                                    F.inline("columns")))

@@ -9,7 +9,7 @@ import duckdb
 from demographix import jobs
 from demographix.schemas import APP_INFO, TABLES, USER_APP_USAGE
 from demographix.sources.csv_io import csv_scan_positional, csv_sink
-from demographix.sources.raw_exports import load_export, load_exports
+from demographix.sources.raw_exports import LoadedTables, column_summary, load_export, load_exports
 
 
 def load(spark, folder, text, schema):
@@ -49,6 +49,13 @@ def test_jobs_read_loaded_tables(spark, sf_small, scratch_dir):
         assert job(spark, loaded.folder).count() == job(spark, sf_small).count()
 
 
+def test_sums_of_ids_may_exceed_64_bits(spark, scratch_dir):
+    ids = [(2**63 - 1,), (2**63 - 2,), (5,)]
+    spark.createDataFrame(ids, "uid long").write.parquet(f"{scratch_dir}/age_test.parquet")
+    summary = column_summary(spark, LoadedTables(scratch_dir, {"age_test": 0})).first()
+    assert (summary.loaded, summary.distinct_values, summary.total) == (3, 3, float(2**64 + 2))
+
+
 def test_written_csv_doubles_quotes(spark, scratch_dir):
     rows = [("a", 'say "hi", \\ you'), ("b", "two\nlines"), ("c", " ")]
     folder = csv_sink(spark.createDataFrame(rows, APP_INFO).coalesce(1), scratch_dir)
