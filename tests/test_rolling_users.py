@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -30,3 +31,17 @@ def test_estimates_follow_late_records(spark, scratch_dir):
         for length, estimate in ((7, row.users_7d_est), (28, row.users_28d_est)):
             exact = len({u for x in range(max(0, d - length + 1), d + 1) if x != 5 for u in range(x * 300, x * 300 + 1000)})
             assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_state_has_few_partitions_per_core(spark, scratch_dir):
+    log, key = f"{scratch_dir}/log", "spark.sql.shuffle.partitions"
+    spark.createDataFrame([(1, "a", 1.0, 1, "2024-01-01")], USER_APP_USAGE).write.parquet(log)
+    own = spark.conf.get(key)
+    spark.conf.set(key, "60")
+    try:
+        assert streams.rolling_active_users(streams.usage_source(spark, log), f"{scratch_dir}/state").count() == 1
+        assert spark.conf.get(key) == "60"
+    finally:
+        spark.conf.set(key, own)
+    partitions = [p.name for p in Path(f"{scratch_dir}/state/checkpoints/days/state/0").iterdir() if p.name.isdigit()]
+    assert len(partitions) == 2 * spark.sparkContext.defaultParallelism
