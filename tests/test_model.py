@@ -10,6 +10,7 @@ from demographix import jobs
 from demographix.operators.boosted_trees import BoostingParams, models_from_table
 from demographix.operators.rows import user_labels
 from demographix.plans.features import feature_plan
+from demographix.plans import model
 from demographix.plans.model import cross_validate
 from demographix.sources.tables import read_table
 
@@ -109,3 +110,11 @@ def test_training_rows_are_spread_over_all_cores(spark, root):
     params = BoostingParams(max_rounds=1, least_rows_per_partition=50)
     data = cross_validate(feature_plan(spark, root), params).data
     assert data.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_models_of_all_users_are_trained_along_with_the_folds(spark, root, tmp_path, monkeypatch):
+    params = BoostingParams(max_rounds=2)
+    cv = cross_validate(feature_plan(spark, root), params, others=model.tuning_fits(params))
+    monkeypatch.setattr(model, "train", None)
+    assert model.full_model_summary(cv, str(tmp_path / "full"), params).count() == 33
+    assert model.tune_features(cv, str(tmp_path / "tuned"), params).count() == 3
