@@ -92,3 +92,29 @@ def test_many_small_files_are_one_batch(spark, sf_small, scratch_dir, job):
     commits = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{base}/checkpoint*")
     batches = commits.where(F.col("path").rlike(r"/commits/\d+$")).select(F.regexp_extract("path", r"/commits/(\d+)$", 1)).distinct()
     assert [r[0] for r in batches.collect()] == ["0"]
+
+
+def test_queries_of_one_stream_run_at_the_same_time(spark):
+    events = []
+
+    class Query:
+        """Notes what is done with it, in place of a running query."""
+
+        def option(self, *_):
+            return self
+
+        def trigger(self, **_):
+            return self
+
+        def start(self):
+            events.append("start")
+            return self
+
+        def awaitTermination(self):
+            events.append("wait")
+
+        def exception(self):
+            return None
+
+    streams._run_all({"a": Query(), "b": Query()})
+    assert events == ["start", "start", "wait", "wait"]
