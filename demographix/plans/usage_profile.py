@@ -1,15 +1,16 @@
 """The per-user app-usage profile: thirteen features from the usage log.
 
-The log is the largest input, so the profile is two aggregations keyed by
+The log is the largest input, so the profile is a few aggregations keyed by
 uid, each combined map-side before its shuffle:
 
-1. record statistics on the raw rows, before any join, because the catalog
-   join repeats the rows of multi-category apps;
+1. record statistics and the numbers of different apps and dates on the raw
+   rows, before any join, because the catalog join repeats the rows of
+   multi-category apps;
 2. category statistics on the rows joined to the coded catalog (a
    size-checked broadcast): distinct categories, the most frequent category
    and the category of the longest record.
 
-Both results are keyed by uid and joined once. A user with a huge share of the
+All results have one row per user and are joined by uid. A user with a huge share of the
 log costs nothing extra: each map task sends one partial row per user.
 """
 
@@ -31,12 +32,17 @@ PROFILE_COLUMNS = (
 
 
 def usage_statistics(usage: DataFrame) -> DataFrame:
-    """Record counts and duration/launch statistics per uid (pre-join)."""
+    """Record counts and duration/launch statistics per uid (pre-join).
+
+    Each distinct count is an aggregation of its own. Together, Spark would keep
+    the state of all statistics for every (uid, app) and (uid, date) pair, several
+    times the memory of the pairs alone.
+    """
     duration = nan_to_null("duration")
-    return usage.groupBy("uid").agg(
+    apps = usage.groupBy("uid").agg(F.count_distinct("appId").alias("usage_appid_cnt"))
+    dates = usage.groupBy("uid").agg(F.count_distinct(blank_to_null("use_date")).alias("usage_date_cnt"))
+    records = usage.groupBy("uid").agg(
         F.count("appId").alias("usage_cnt"),
-        F.count_distinct("appId").alias("usage_appid_cnt"),
-        F.count_distinct(blank_to_null("use_date")).alias("usage_date_cnt"),
         F.avg(duration).alias("duration_mean"),
         F.max(duration).alias("duration_max"),
         F.stddev_samp(duration).alias("duration_std"),
@@ -44,6 +50,7 @@ def usage_statistics(usage: DataFrame) -> DataFrame:
         F.max("times").alias("times_max"),
         F.stddev_samp("times").alias("times_std"),
     )
+    return records.join(apps, "uid").join(dates, "uid")
 
 
 def category_statistics(usage: DataFrame, codes: DataFrame) -> DataFrame:

@@ -54,3 +54,7 @@ def test_text_filters_reach_the_scan(spark, sf_small):
 def test_orphans_are_counted_without_sorting_or_joining_users(spark, sf_small):
     plan = plan_of(jobs.orphan_user_rows(spark, sf_small))
     assert "HashAggregate" in plan and "Join" not in plan and "Sort" not in plan
+
+
+def test_usage_profile_does_not_repeat_records_to_count_distinct_values(spark, sf_small):
+    assert "Expand" not in plan_of(jobs.usage_profile(spark, sf_small))
